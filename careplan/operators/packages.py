@@ -78,4 +78,4 @@ def count_rules(stats: DataFrame, consumed: DataFrame, columns: tuple[str, ...])
     """
     deltas = consumed.select(F.col("user_id").alias("checkuppackage_id"), F.lit(1).alias("k"))
     return merge.accumulate(stats, deltas, "checkuppackage_id", {c: "k" for c in columns}, {
-        "status": F.lit(schemas.IN_PROCESS)})
+        "matchedRules": F.lit(0), "generatedRules": F.lit(0), "status": F.lit(schemas.IN_PROCESS)})
