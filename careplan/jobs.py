@@ -461,3 +461,40 @@ def latest_profile_changes(spark: SparkSession, base: str) -> DataFrame:
 def approx_daily_active_members(spark: SparkSession, base: str) -> DataFrame:
     """Per day: exact changes and approximately distinct members changing."""
     return monitoring.daily_changes(_t(spark, base, "profile_changes"))
+
+
+# --- streams over the change feed -----------------------------------------------------
+
+def feed_files(base: str) -> str:
+    """The change feed's files as a stream source path (a glob, so a file or folder works)."""
+    return src.table_path(base, "profile_changes") + "*"
+
+
+def stream_changed_users(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted changes emitted once by a stream over the feed files."""
+    from careplan.streaming import feed
+    root = fresh_dir(spark, "changed-stream")
+    q = feed.start_changed_users(spark, feed_files(base), _t(spark, base, "users"), f"{root}/accepted",
+                                 f"{root}/quarantine", f"{root}/checkpoint")
+    q.awaitTermination()
+    return feed.read_output(spark, f"{root}/accepted")
+
+
+def stream_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Exams appended per accepted change by a stream over the feed files."""
+    from careplan.streaming import feed
+    root = fresh_dir(spark, "recommend-stream")
+    q = feed.start_recommendations(spark, feed_files(base), _t(spark, base, "users"), _catalog(spark, base),
+                                   f"{root}/items", f"{root}/checkpoint")
+    q.awaitTermination()
+    return feed.read_output(spark, f"{root}/items")
+
+
+def stream_checkup_cycle(spark: SparkSession, base: str) -> DataFrame:
+    """Items after a stream has merged every feed batch and run a cycle per batch."""
+    from careplan.streaming import feed
+    root = fresh_dir(spark, "cycle-stream")
+    q, runner = feed.start_checkup_cycle(spark, feed_files(base), _state(spark, base), _catalog(spark, base),
+                                         f"{root}/state", f"{root}/checkpoint")
+    q.awaitTermination()
+    return runner.final().checkup_items

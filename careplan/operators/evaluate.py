@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from careplan import schemas
 from careplan.functions import rule_text
-from careplan.session import ansi_off
+from careplan.session import ansi_off, quiet_analysis_errors
 
 # Reserved names for columns the evaluation carries next to the profile columns.
 KEY_PREFIX = "__cp_key_"
@@ -54,13 +54,13 @@ class TooManyExpressions(RuntimeError):
 
 def evaluation_frame(profiles: DataFrame, keys: list[str]) -> DataFrame:
     """Profiles with string columns collated case-insensitively and raw keys kept aside."""
-    cols = [F.col(f"`{k}`").alias(KEY_PREFIX + k) for k in keys]
+    exprs = [f"`{k}` AS `{KEY_PREFIX + k}`" for k in keys]
     for f in profiles.schema.fields:
-        c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.StringType):
-            c = c.cast("string collate UTF8_LCASE")
-        cols.append(c.alias(f.name))
-    return profiles.select(*cols, F.lit(True).alias(FOUND))
+            exprs.append(f"CAST(`{f.name}` AS STRING COLLATE UTF8_LCASE) AS `{f.name}`")
+        else:
+            exprs.append(f"`{f.name}`")
+    return profiles.selectExpr(*exprs, f"true AS `{FOUND}`")
 
 
 def _first_line(exc: Exception) -> str:
@@ -102,9 +102,12 @@ class RuleSet:
         return text_col.isNull() | ~text_col.isin(list(self.invalid))
 
     def mapping_frame(self, spark: SparkSession) -> DataFrame:
-        """``(ruleExpression, rule number)`` for the valid texts, a catalog-sized frame."""
+        """``(ruleExpression, rule number)`` for the valid texts, broadcast.
+
+        Its size is the number of distinct texts, already bounded by the cap.
+        """
         schema = "ruleExpression string, " + EXPR_NO + " int"
-        return spark.createDataFrame(list(self.numbers.items()), schema)
+        return F.broadcast(spark.createDataFrame(list(self.numbers.items()), schema))
 
     def invalid_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(t, r, m) for t, (r, m) in self.invalid.items()]
@@ -118,9 +121,11 @@ def analyse(frame: DataFrame, texts: list[str]) -> RuleSet:
         raise TooManyExpressions(
             f"{len(texts)} distinct rule expressions exceed the cap of {MAX_DISTINCT_EXPRESSIONS}")
     spark = frame.sparkSession
+    # Analysis needs only the schema: an empty local frame analyses fastest.
+    frame = spark.createDataFrame([], frame.schema)
     result = RuleSet()
     parsed: list[tuple[str, Column]] = []
-    with ansi_off(spark):
+    with ansi_off(spark), quiet_analysis_errors():
         for text in texts:
             if rule_text.is_blank(text):
                 result.invalid[text] = (REASON_EMPTY, "the expression is empty")
@@ -139,16 +144,7 @@ def analyse(frame: DataFrame, texts: list[str]) -> RuleSet:
         good: list[str] = []
         for start in range(0, len(parsed), ANALYSE_BATCH):
             batch = parsed[start:start + ANALYSE_BATCH]
-            try:
-                types = frame.select(anchor, *[c for _, c in batch]).schema.fields[1:]
-                checked = list(zip(batch, types))
-            except PySparkException:
-                checked = []
-                for text, col in batch:
-                    try:
-                        checked.append(((text, col), frame.select(anchor, col).schema.fields[1]))
-                    except PySparkException as exc:
-                        result.invalid[text] = (REASON_INVALID, _first_line(exc))
+            checked = _analyse_batch(frame, anchor, batch, result)
             for (text, _), typ in checked:
                 if isinstance(typ.dataType, (T.BooleanType, T.NullType)):
                     good.append(text)
@@ -159,6 +155,21 @@ def analyse(frame: DataFrame, texts: list[str]) -> RuleSet:
     return result
 
 
+def _analyse_batch(frame: DataFrame, anchor: Column, batch: list[tuple[str, Column]],
+                   result: RuleSet) -> list:
+    """Analyse a batch together; on failure split it in halves to isolate the bad texts."""
+    try:
+        types = frame.select(anchor, *[c for _, c in batch]).schema.fields[1:]
+        return list(zip(batch, types))
+    except PySparkException as exc:
+        if len(batch) == 1:
+            result.invalid[batch[0][0]] = (REASON_INVALID, _first_line(exc))
+            return []
+    half = len(batch) // 2
+    return (_analyse_batch(frame, anchor, batch[:half], result)
+            + _analyse_batch(frame, anchor, batch[half:], result))
+
+
 def distinct_texts(df: DataFrame, column: str = "ruleExpression") -> list[str]:
     """Collect the distinct texts of a rule column, failing clearly above the cap."""
     rows = df.select(column).distinct().limit(MAX_DISTINCT_EXPRESSIONS + 1).collect()

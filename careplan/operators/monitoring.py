@@ -115,7 +115,7 @@ def daily_changes(changes: DataFrame, relative_error: float = 0.01) -> DataFrame
 def rule_match_counts(profiles: DataFrame, rules: DataFrame, ruleset: evaluate.RuleSet) -> DataFrame:
     """Members matched per rule: exploded hits counted per rule number, then the rule columns."""
     counts = evaluate.match_counts(profiles, ruleset)
-    mapping = broadcast_if_small(ruleset.mapping_frame(rules.sparkSession))
+    mapping = ruleset.mapping_frame(rules.sparkSession)
     numbered = rules.join(mapping, "ruleExpression", "inner")
     return numbered.join(counts, evaluate.EXPR_NO, "left").withColumn(
         "matches", F.coalesce(F.col("matches"), F.lit(0)).cast("bigint"))

@@ -44,7 +44,7 @@ def analyse_catalog_rules(rules: DataFrame, profiles: DataFrame) -> evaluate.Rul
 def numbered_rules(rules: DataFrame, ruleset: evaluate.RuleSet) -> DataFrame:
     """Rules with a valid text, tagged with their rule number (catalog-sized)."""
     spark = rules.sparkSession
-    mapping = broadcast_if_small(ruleset.mapping_frame(spark))
+    mapping = ruleset.mapping_frame(spark)
     return rules.join(mapping, "ruleExpression", "inner")
 
 

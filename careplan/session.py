@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import logging
 import tempfile
 import uuid
 
@@ -70,12 +71,31 @@ def ansi_off(spark: SparkSession):
         spark.conf.set("spark.sql.ansi.enabled", before)
 
 
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after counting that ``df`` is within ``max_rows``.
 
     Use on catalog-sized or already materialised frames, where the count is cheap;
-    larger inputs are left to the planner and adaptive execution.
+    larger inputs are left to the planner and adaptive execution. The verdict is
+    remembered per session and plan, so a catalog read again is not counted again.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
+
+
+@contextlib.contextmanager
+def quiet_analysis_errors():
+    """Silence the error log PySpark writes for each expected analysis failure."""
+    logger = logging.getLogger("SQLQueryContextLogger")
+    before = logger.level
+    logger.setLevel(logging.CRITICAL)
+    try:
+        yield
+    finally:
+        logger.setLevel(before)

@@ -48,16 +48,16 @@ def conform(df: DataFrame, name: str, declared: T.StructType | None = None,
             raise SchemaMismatch(
                 f"table {name}: column {field.name} is {have.dataType.simpleString()}, "
                 f"declared {field.dataType.simpleString()}")
-        col = F.col(f"`{have.name}`")
+        col = f"`{have.name}`"
         if isinstance(have.dataType, T.TimestampNTZType):
-            col = F.to_utc_timestamp(col.cast("timestamp"), F.current_timezone())
+            col = f"to_utc_timestamp(CAST({col} AS TIMESTAMP), current_timezone())"
         elif have.dataType != field.dataType:
-            col = col.cast(field.dataType)
-        cols.append(col.alias(field.name))
+            col = f"CAST({col} AS {field.dataType.simpleString()})"
+        cols.append(f"{col} AS `{field.name}`")
     if keep_extra:
         declared_names = {f.name.lower() for f in declared.fields}
-        cols += [F.col(f"`{f.name}`") for f in df.schema.fields if f.name.lower() not in declared_names]
-    return df.select(*cols)
+        cols += [f"`{f.name}`" for f in df.schema.fields if f.name.lower() not in declared_names]
+    return df.selectExpr(*cols)
 
 
 def table_path(base: str, name: str) -> str:
