@@ -498,3 +498,34 @@ def stream_checkup_cycle(spark: SparkSession, base: str) -> DataFrame:
                                          f"{root}/state", f"{root}/checkpoint")
     q.awaitTermination()
     return runner.final().checkup_items
+
+
+# --- operator-supplied replacement queries ---------------------------------------------
+
+STEPS = ("match", "solutions", "new_accounts")
+
+
+def run_step_with_query(spark: SparkSession, base: str, step: str, sql: str, now=None) -> DataFrame:
+    """Run one step with an operator-supplied SQL query in place of the built-in one.
+
+    The twelve tables are registered as temporary views under their names. The query
+    replaces:
+
+    * ``match``: the verdicts, rows ``(user_id, rule_id, status)``; returns the rule table
+      with them recorded (pending rules only, as the built-in match does);
+    * ``solutions``: the rule and solution pairs, in ``rule_solutions`` shape; returns the
+      item table with the items built from them merged in;
+    * ``new_accounts``: the accounts to onboard, rows with ``user_id``; returns the
+      package table with a blank package added for each.
+    """
+    if step not in STEPS:
+        raise ValueError(f"step must be one of {STEPS}")
+    for name in schemas.TABLES:
+        _t(spark, base, name).createOrReplaceTempView(name)
+    replacement = spark.sql(sql)
+    if step == "match":
+        verdict = replacement.select("rule_id", "status").dropDuplicates(["rule_id"])
+        return stages.record_verdicts(_t(spark, base, "user_rules"), verdict)
+    if step == "solutions":
+        return item_ops.upsert_items(_t(spark, base, "checkup_items"), item_ops.build_items(replacement, now))
+    return pkg_ops.create_blank_packages(_t(spark, base, "packages"), replacement.select("user_id"), now)
