@@ -36,8 +36,9 @@ from careplan.session import ansi_off, quiet_analysis_errors
 KEY_PREFIX = "__cp_key_"
 FOUND = "__cp_found"
 EXPR_NO = "__cp_expr_no"
-RULE = "__cp_rule"
-OWNER = "__cp_owner"
+RULE = "__cp_rule_"
+VALID = "__cp_valid"
+VERDICT = "verdict"
 
 MAX_DISTINCT_EXPRESSIONS = 50_000
 CHUNK_SIZE = 50
@@ -247,22 +248,24 @@ def table_scope_matches(users: DataFrame, ruleset: RuleSet) -> set[int]:
     return found
 
 
-def evaluate_stored(rules: DataFrame, users: DataFrame, ruleset: RuleSet,
-                    or_scope: str = "member") -> DataFrame:
-    """Verdict per rule row: ``(rule_id, user_id, status)`` for rules with a valid or NULL text.
+def judge_rules(rules: DataFrame, users: DataFrame, ruleset: RuleSet,
+                or_scope: str = "member") -> DataFrame:
+    """Every rule row with a ``verdict`` column: 'match', 'dismatch', or NULL when invalid.
 
-    Each rule joins its own member's profile once (a shuffle on user_id) and evaluates its
-    own expression. A FALSE or NULL result, a NULL text or a missing member give
-    'dismatch'. With ``or_scope='table'`` a rule also matches when its text, appended
-    after ``false and``, holds for any member (see :func:`table_scope_matches`).
+    Each rule joins its own member's profile once (a shuffle on user_id, with only the
+    profile columns the rules name) and evaluates only its own expression. A FALSE or
+    NULL result, a NULL text or a missing member give 'dismatch'. With
+    ``or_scope='table'`` a rule also matches when its text, appended after
+    ``false and``, holds for any member (see :func:`table_scope_matches`). The rule's
+    own columns come back unchanged, so callers update it without a second join.
     """
     spark = rules.sparkSession
     text = F.col("ruleExpression")
-    valid = rules.where(ruleset.validity_column(text)).select(
-        F.col("rule_id").alias(RULE), F.col("user_id").alias(OWNER),
-        ruleset.number_column(text).alias(EXPR_NO))
+    prefixed = rules.select(
+        *[F.col(f"`{c}`").alias(RULE + c) for c in rules.columns],
+        ruleset.validity_column(text).alias(VALID), ruleset.number_column(text).alias(EXPR_NO))
     frame = evaluation_frame(users, ["user_id"])
-    joined = valid.join(frame, F.col(OWNER) == F.col(KEY_PREFIX + "user_id"), "left")
+    joined = prefixed.join(frame, F.col(RULE + "user_id") == F.col(KEY_PREFIX + "user_id"), "left")
     with ansi_off(spark):
         own = _dispatch(ruleset, ruleset.valid_texts)
         verdict = F.col(FOUND).isNotNull() & own
@@ -272,10 +275,18 @@ def evaluate_stored(rules: DataFrame, users: DataFrame, ruleset: RuleSet,
                 verdict = verdict | F.col(EXPR_NO).isin(every)
         elif or_scope != "member":
             raise ValueError("or_scope must be 'member' or 'table'")
-        out = joined.select(
-            F.col(OWNER).alias("user_id"), F.col(RULE).alias("rule_id"),
-            F.when(verdict, F.lit(schemas.MATCH)).otherwise(F.lit(schemas.DISMATCH)).alias("status"))
-    return out
+        label = F.when(verdict, F.lit(schemas.MATCH)).otherwise(F.lit(schemas.DISMATCH))
+        return joined.select(
+            *[F.col(RULE + c).alias(c) for c in rules.columns],
+            F.when(F.col(VALID), label).alias(VERDICT))
+
+
+def evaluate_stored(rules: DataFrame, users: DataFrame, ruleset: RuleSet,
+                    or_scope: str = "member") -> DataFrame:
+    """Verdict per rule row: ``(user_id, rule_id, status)`` for rules with a valid or NULL text."""
+    judged = judge_rules(rules.select("rule_id", "user_id", "ruleExpression"), users, ruleset, or_scope)
+    return judged.where(F.col(VERDICT).isNotNull()).select(
+        "user_id", "rule_id", F.col(VERDICT).alias("status"))
 
 
 def invalid_report(rules: DataFrame, ruleset: RuleSet) -> DataFrame:

@@ -63,6 +63,7 @@ FILES: dict[str, str] = {
     "load_state_tables": "operators/sql/table_row_counts.sql",
     "validate_state_tables": "operators/sql/state_table_violations.sql",
     "merge_profile_changes": "operators/sql/merged_profiles.sql",
+    "quarantined_changes": "operators/sql/quarantined_changes.sql",
 }
 
 

@@ -110,11 +110,38 @@ def record_verdicts(user_rules: DataFrame, verdict: DataFrame) -> DataFrame:
     return rest.unionByName(updated)
 
 
+def judged_rules(user_rules: DataFrame, users: DataFrame, ruleset: evaluate.RuleSet,
+                 or_scope: str = "member") -> DataFrame:
+    """The rule table with every pending, valid rule's verdict stored, in one join.
+
+    Pending rules are split off by a row-local condition and judged against their
+    members; their own columns ride along, so the verdict is written without joining
+    the verdicts back. Other rules pass through untouched.
+    """
+    pend = is_pending()
+    rest = user_rules.where(~F.coalesce(pend, F.lit(False)))
+    judged = evaluate.judge_rules(user_rules.where(pend), users, ruleset, or_scope)
+    has = F.col(evaluate.VERDICT).isNotNull()
+    updated = judged.select(*[
+        (F.when(has, F.col(evaluate.VERDICT)).otherwise(F.col("status")) if c == "status"
+         else F.when(has, F.lit(schemas.TO_GENERATE)).otherwise(F.col("sysflag")) if c == "sysflag"
+         else F.col(c)).alias(c)
+        for c in user_rules.columns])
+    return rest.unionByName(updated)
+
+
 def match(state: State, now, or_scope: str = "member") -> tuple[State, StageReport]:
-    """Give every pending rule with a valid expression a verdict; stamp judged members."""
-    verdict, ruleset, pending = verdicts(state, or_scope)
-    user_rules = record_verdicts(state.user_rules, verdict)
-    users = members.stamp(state.users, verdict, now, "lastMatchedOn", "matched")
+    """Give every pending rule with a valid expression a verdict; stamp judged members.
+
+    The members to stamp are the owners of pending rules with a valid or NULL text:
+    exactly those that receive a verdict, found without evaluating anything.
+    """
+    pending = state.user_rules.where(is_pending())
+    frame = evaluate.evaluation_frame(state.users.limit(0), ["user_id"])
+    ruleset = evaluate.analyse(frame, evaluate.distinct_texts(pending))
+    user_rules = judged_rules(state.user_rules, state.users, ruleset, or_scope)
+    judged_owners = pending.where(ruleset.validity_column(F.col("ruleExpression"))).select("user_id")
+    users = members.stamp(state.users, judged_owners, now, "lastMatchedOn", "matched")
     report = StageReport(invalid_rules=evaluate.invalid_report(pending, ruleset))
     return state.replace(users=users, user_rules=user_rules), report
 
