@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from careplan import schemas
 from careplan.functions.columns import rule_id
@@ -18,19 +19,18 @@ MAX_INLINE_RULES = 20_000
 
 
 def catalog_array(catalog: DataFrame, max_rows: int = MAX_INLINE_RULES) -> Column:
-    """A catalog-sized frame as a literal ``array<struct>`` column, types kept.
+    """A catalog-sized frame as a constant ``array<struct>`` column, types kept.
 
+    The rows are serialised to one JSON text by Spark itself and parsed back with the
+    frame's own schema, so the constant is folded once when the plan is optimised.
     Fails clearly when the frame holds more than ``max_rows`` rows.
     """
-    rows = catalog.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
+    if catalog.limit(max_rows + 1).count() > max_rows:
         raise ValueError(f"catalog of more than {max_rows} rows cannot be inlined")
-    fields = catalog.schema.fields
-    if not rows:
-        return F.array().cast(f"array<{catalog.schema.simpleString()}>")
-    return F.array(*[
-        F.struct(*[F.lit(r[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
-        for r in rows])
+    fields = [F.col(f"`{f.name}`") for f in catalog.schema.fields]
+    text = catalog.agg(F.to_json(F.collect_list(F.struct(*fields)))).first()[0]
+    return F.from_json(F.lit(text), T.ArrayType(catalog.schema))
+
 
 GUIDELINE_COLUMNS = schemas.columns(schemas.GUIDELINES)
 RULE_COLUMNS = schemas.columns(schemas.USER_RULES)
