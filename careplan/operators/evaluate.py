@@ -180,6 +180,23 @@ def distinct_texts(df: DataFrame, column: str = "ruleExpression") -> list[str]:
     return [r[0] for r in rows]
 
 
+def _wrapped(text: str) -> str:
+    """A checked text as a parenthesised operand of a larger SQL expression.
+
+    Every valid text parsed on its own as one complete expression, so it has balanced
+    brackets and quotes and no open comment; the line breaks end a trailing ``--``
+    comment. Composing many texts into one SQL string costs one call per chunk instead
+    of several per rule when the plan is built.
+    """
+    return f"(\n{text}\n)"
+
+
+def hit_array_sql(ruleset: RuleSet, texts: list[str]) -> str:
+    """``array_compact(array(CASE WHEN e1 THEN 1 END, ...))``: the numbers of the TRUE rules."""
+    cases = ", ".join(f"CASE WHEN {_wrapped(t)} THEN {ruleset.numbers[t]} END" for t in texts)
+    return f"array_compact(array({cases}))"
+
+
 def hits(profiles: DataFrame, ruleset: RuleSet, keys: list[str],
          chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """``(keys..., rule number)`` for every profile row and valid rule that is TRUE.
@@ -189,7 +206,7 @@ def hits(profiles: DataFrame, ruleset: RuleSet, keys: list[str],
     """
     spark = profiles.sparkSession
     frame = evaluation_frame(profiles, keys)
-    out_keys = [F.col(KEY_PREFIX + k).alias(k) for k in keys]
+    out_keys = [f"`{KEY_PREFIX + k}` AS `{k}`" for k in keys]
     texts = ruleset.valid_texts
     if not texts:
         schema = T.StructType([profiles.schema[k] for k in keys] + [T.StructField(EXPR_NO, T.IntegerType())])
@@ -198,22 +215,20 @@ def hits(profiles: DataFrame, ruleset: RuleSet, keys: list[str],
     with ansi_off(spark):
         for start in range(0, len(texts), chunk_size):
             chunk = texts[start:start + chunk_size]
-            flags = F.array(*[F.when(F.expr(t), F.lit(ruleset.numbers[t])) for t in chunk])
-            parts.append(frame.select(*out_keys, F.explode(F.array_compact(flags)).alias(EXPR_NO)))
+            parts.append(frame.selectExpr(
+                *out_keys, f"explode({hit_array_sql(ruleset, chunk)}) AS `{EXPR_NO}`"))
     result = parts[0]
     for p in parts[1:]:
-        result = result.unionByName(p)
+        result = result.union(p)
     return result
 
 
 def _dispatch(ruleset: RuleSet, texts: list[str]) -> Column:
     """``CASE rule number WHEN n THEN expression_n END`` over the given valid texts."""
-    branches = None
-    for t in texts:
-        cond = F.col(EXPR_NO) == F.lit(ruleset.numbers[t])
-        value = F.coalesce(F.expr(t), F.lit(False))
-        branches = F.when(cond, value) if branches is None else branches.when(cond, value)
-    return F.coalesce(branches, F.lit(False)) if branches is not None else F.lit(False)
+    if not texts:
+        return F.lit(False)
+    branches = " ".join(f"WHEN {ruleset.numbers[t]} THEN coalesce({_wrapped(t)}, false)" for t in texts)
+    return F.expr(f"CASE `{EXPR_NO}` {branches} ELSE false END")
 
 
 def table_scope_matches(users: DataFrame, ruleset: RuleSet) -> set[int]:

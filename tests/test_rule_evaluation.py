@@ -126,3 +126,22 @@ def test_brute_force_agrees_on_stored_rules(spark, sf001):
         expected[r["rule_id"]] = "match" if hit else "dismatch"
     assert got == expected
     assert len(ruleset.invalid) > 0
+
+
+def test_comments_and_quoted_brackets_stay_inside_their_own_rule(spark, people):
+    texts = ["age >= 50 -- members of fifty and over",
+             "tags = 'a) or (1 = 1'",
+             "/* block */ sex = 'm'",
+             "weight > 75"]
+    got, _, _ = verdicts_of(spark, people, [
+        rule(f"r{i}{u}", u, t) for i, t in enumerate(texts) for u in ("a", "b")])
+    assert got == {"r0a": "match", "r0b": "dismatch", "r1a": "dismatch", "r1b": "dismatch",
+                   "r2a": "dismatch", "r2b": "match", "r3a": "dismatch", "r3b": "match"}
+
+    ruleset = evaluate.analyse(evaluate.evaluation_frame(people, []), texts)
+    assert not ruleset.invalid
+    h = evaluate.hits(people, ruleset, ["user_id"], chunk_size=2)
+    text_of = {n: t for t, n in ruleset.numbers.items()}
+    pairs = {(r["user_id"], text_of[r[evaluate.EXPR_NO]]) for r in h.collect()}
+    assert pairs == {("a", texts[0]), ("A", texts[0]), ("b", texts[2]), ("A", texts[2]),
+                     ("b", texts[3])}
