@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 DEFAULT_NOW = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
-# Catalog-sized sides are broadcast only when they hold at most this many rows.
+# Catalog-sized sides are broadcast only when they hold at most this many rows and
+# their rows, written as JSON text, take at most this many bytes.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
 def as_utc(now: dt.datetime | str | None) -> dt.datetime:
@@ -74,17 +76,23 @@ def ansi_off(spark: SparkSession):
 _SIZE_CHECKS: dict[tuple, bool] = {}
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` is within ``max_rows``.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only after measuring that ``df`` is within both bounds.
 
-    Use on catalog-sized or already materialised frames, where the count is cheap;
-    larger inputs are left to the planner and adaptive execution. The verdict is
-    remembered per session and plan, so a catalog read again is not counted again.
+    One job reads at most ``max_rows + 1`` rows and sums their JSON length, so the check
+    stays cheap even on a large frame. Use on catalog-sized or already materialised
+    frames; larger inputs are left to the planner and adaptive execution. The verdict is
+    remembered per session and plan, so a catalog read again is not measured again.
     """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    key = (id(df.sparkSession), df.semanticHash(), max_rows, max_bytes)
     small = _SIZE_CHECKS.get(key)
     if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
+        row = df.limit(max_rows + 1).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))).alias("b"),
+        ).first()
+        small = row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
         _SIZE_CHECKS[key] = small
     return F.broadcast(df) if small else df
 
