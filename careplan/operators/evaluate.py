@@ -125,7 +125,7 @@ def analyse(frame: DataFrame, texts: list[str]) -> RuleSet:
     # Analysis needs only the schema: an empty local frame analyses fastest.
     frame = spark.createDataFrame([], frame.schema)
     result = RuleSet()
-    parsed: list[tuple[str, Column]] = []
+    candidates: list[str] = []
     with ansi_off(spark), quiet_analysis_errors():
         for text in texts:
             if rule_text.is_blank(text):
@@ -137,16 +137,11 @@ def analyse(frame: DataFrame, texts: list[str]) -> RuleSet:
                 result.invalid[text] = (
                     REASON_OPERATOR, f"'{op}' outside quotes is not a logical operator here; use {hint}")
                 continue
-            try:
-                parsed.append((text, F.expr(text)))
-            except PySparkException as exc:
-                result.invalid[text] = (REASON_INVALID, _first_line(exc))
-        anchor = F.col(FOUND)
+            candidates.append(text)
         good: list[str] = []
-        for start in range(0, len(parsed), ANALYSE_BATCH):
-            batch = parsed[start:start + ANALYSE_BATCH]
-            checked = _analyse_batch(frame, anchor, batch, result)
-            for (text, _), typ in checked:
+        for start in range(0, len(candidates), ANALYSE_BATCH):
+            batch = candidates[start:start + ANALYSE_BATCH]
+            for text, typ in _analyse_batch(frame, batch, result):
                 if isinstance(typ.dataType, (T.BooleanType, T.NullType)):
                     good.append(text)
                 else:
@@ -156,19 +151,27 @@ def analyse(frame: DataFrame, texts: list[str]) -> RuleSet:
     return result
 
 
-def _analyse_batch(frame: DataFrame, anchor: Column, batch: list[tuple[str, Column]],
-                   result: RuleSet) -> list:
-    """Analyse a batch together; on failure split it in halves to isolate the bad texts."""
+def _analyse_batch(frame: DataFrame, batch: list[str], result: RuleSet) -> list:
+    """Parse and analyse a batch of texts in one call, each text parsed on its own.
+
+    On failure the batch is split in halves until the failing texts stand alone; each
+    of those is recorded as invalid with the first line of its error.
+    """
     try:
-        types = frame.select(anchor, *[c for _, c in batch]).schema.fields[1:]
-        return list(zip(batch, types))
+        types = frame.selectExpr(f"`{FOUND}`", *batch).schema.fields[1:]
+        if len(types) == len(batch):
+            return list(zip(batch, types))
+        # A star expands to several columns: find it like any other bad text.
+        if len(batch) == 1:
+            result.invalid[batch[0]] = (REASON_INVALID, "not a single expression")
+            return []
     except PySparkException as exc:
         if len(batch) == 1:
-            result.invalid[batch[0][0]] = (REASON_INVALID, _first_line(exc))
+            result.invalid[batch[0]] = (REASON_INVALID, _first_line(exc))
             return []
     half = len(batch) // 2
-    return (_analyse_batch(frame, anchor, batch[:half], result)
-            + _analyse_batch(frame, anchor, batch[half:], result))
+    return (_analyse_batch(frame, batch[:half], result)
+            + _analyse_batch(frame, batch[half:], result))
 
 
 def distinct_texts(df: DataFrame, column: str = "ruleExpression") -> list[str]:

@@ -145,3 +145,11 @@ def test_comments_and_quoted_brackets_stay_inside_their_own_rule(spark, people):
     pairs = {(r["user_id"], text_of[r[evaluate.EXPR_NO]]) for r in h.collect()}
     assert pairs == {("a", texts[0]), ("A", texts[0]), ("b", texts[2]), ("A", texts[2]),
                      ("b", texts[3])}
+
+
+def test_a_star_is_not_a_predicate_and_leaves_its_batch_intact(spark, people):
+    texts = ["age > 40", "*", "sex = 'm'", "age +", "weight"]
+    ruleset = evaluate.analyse(evaluate.evaluation_frame(people, []), texts)
+    assert sorted(ruleset.valid_texts) == ["age > 40", "sex = 'm'"]
+    assert set(ruleset.invalid) == {"*", "age +", "weight"}
+    assert ruleset.invalid["weight"][1].startswith("not a boolean predicate")
