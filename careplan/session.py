@@ -76,14 +76,13 @@ def ansi_off(spark: SparkSession):
 _SIZE_CHECKS: dict[tuple, bool] = {}
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Hint a broadcast only after measuring that ``df`` is within both bounds.
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                   max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows and ``max_bytes`` of JSON text.
 
     One job reads at most ``max_rows + 1`` rows and sums their JSON length, so the check
-    stays cheap even on a large frame. Use on catalog-sized or already materialised
-    frames; larger inputs are left to the planner and adaptive execution. The verdict is
-    remembered per session and plan, so a catalog read again is not measured again.
+    stays cheap even on a large frame. The verdict is remembered per session and plan,
+    so a catalog read again is not measured again.
     """
     key = (id(df.sparkSession), df.semanticHash(), max_rows, max_bytes)
     small = _SIZE_CHECKS.get(key)
@@ -94,7 +93,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
         ).first()
         small = row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
         _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
+    return small
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only after measuring that ``df`` is within both bounds.
+
+    Use on catalog-sized or already materialised frames; larger inputs are left to the
+    planner and adaptive execution.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 @contextlib.contextmanager
