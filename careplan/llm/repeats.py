@@ -1,7 +1,7 @@
 """Finding strings of one length that occur more than once in a corpus, without shipping every position.
 
 A *window* is ``length`` consecutive units (bytes or words) of one document. Each window is known by
-its *trigger*: of the short grams inside it, the one whose hash is least. Neighbouring windows mostly
+its *trigger*: the least hash of the short grams inside it. Neighbouring windows mostly
 share their trigger, so a document becomes a few runs of windows, and equal windows, wherever they are,
 have equal triggers. Only runs whose trigger occurs more than once can hold a repeated window;
 only their text is gathered, by trigger, and compared.
@@ -144,14 +144,12 @@ class Repeats:
                 start, text = window_starts(texts.rows, self.length)
                 if not len(start):
                     continue
-                gram = grams(texts.hashes, self.trigger)
-                place = np.uint64((1 << int(len(gram)).bit_length()) - 1)
-                at = (least((gram & ~place) | np.arange(len(gram), dtype=np.uint64), self.length - self.trigger + 1)[start] & place).astype(np.int64)
-                new = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (text[1:] != text[:-1])))
-                last = np.append(new[1:], len(at)) - 1
+                gram = least(grams(texts.hashes, self.trigger), self.length - self.trigger + 1)[start]
+                new = np.flatnonzero(np.append(True, (gram[1:] != gram[:-1]) | (text[1:] != text[:-1])))
+                last = np.append(new[1:], len(gram)) - 1
                 own = texts.rows[text[new]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram[at[new]].view(np.int64)), pa.array(ids[row:past][text[new]]),
+                    [pa.array(gram[new].view(np.int64)), pa.array(ids[row:past][text[new]]),
                      pa.array((start[new] - own).astype(np.int32)), pa.array((start[last] - own).astype(np.int32))],
                     names=["trigger", "doc_id", "first", "last"])
 
