@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careplan.llm import (exact_dedup, mixing, neighbours, packing, quality, repetitive_text,
-                          substring_dedup, warc)
+                          shingle_join, substring_dedup, warc)
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -75,3 +75,8 @@ def repeated_strings_removed(spark: SparkSession, base: str) -> DataFrame:
     """Each document without the 200-byte strings that the corpus holds more than once."""
     cleaned = repetitive_text.remove_repeated_strings(table(spark, base, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_classes(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's class of near copies: shingles of five words, a similarity of 0.8 or more."""
+    return shingle_join.ShingleJoin().classes(table(spark, base, "documents"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from careplan.llm.staging import staged
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-RUNS = "trigger long, doc_id long, first int, last int"
+RUNS = "trigger long, doc_id long, first int, last int, places int"
 PHRASES = "trigger long, doc_id long, first int, phrase binary"
 WINDOWS = "name long, trigger long, doc_id long, first int"
 SPANS = "doc_id long, first int, past int"
@@ -136,7 +136,7 @@ class Repeats:
     chunk: int = 2 << 20
 
     def runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The runs of windows of each text that share their trigger."""
+        """The runs of windows of each text that share their trigger, and at how many places it lies in each."""
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for row, past, data, offsets in parts(flat(batch, "text"), self.chunk):
@@ -144,22 +144,33 @@ class Repeats:
                 start, text = window_starts(texts.rows, self.length)
                 if not len(start):
                     continue
-                gram = least(grams(texts.hashes, self.trigger), self.length - self.trigger + 1)[start]
-                new = np.flatnonzero(np.append(True, (gram[1:] != gram[:-1]) | (text[1:] != text[:-1])))
-                last = np.append(new[1:], len(gram)) - 1
+                gram = grams(texts.hashes, self.trigger)
+                place = np.uint64((1 << len(gram).bit_length()) - 1)
+                marked = (gram & ~place) | np.arange(len(gram), dtype=np.uint64)
+                at = (least(marked, self.length - self.trigger + 1)[start] & place).astype(np.int64)
+                moved = np.append(True, (at[1:] != at[:-1]) | (text[1:] != text[:-1]))
+                new = np.flatnonzero(moved & np.append(True, (gram[at[1:]] != gram[at[:-1]]) | (text[1:] != text[:-1])))
+                last = np.append(new[1:], len(at)) - 1
                 own = texts.rows[text[new]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram[new].view(np.int64)), pa.array(ids[row:past][text[new]]),
-                     pa.array((start[new] - own).astype(np.int32)), pa.array((start[last] - own).astype(np.int32))],
-                    names=["trigger", "doc_id", "first", "last"])
+                    [pa.array(gram[at[new]].view(np.int64)), pa.array(ids[row:past][text[new]]),
+                     pa.array((start[new] - own).astype(np.int32)), pa.array((start[last] - own).astype(np.int32)),
+                     pa.array(np.add.reduceat(moved, new, dtype=np.int32))],
+                    names=["trigger", "doc_id", "first", "last", "places"])
 
     def phrases(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The text under each of a document's listed runs."""
+        """The text under each of a document's listed runs whose triggers aren't common."""
+        return self._listed(batches, common=False)
+
+    def _listed(self, batches: Iterator[pa.RecordBatch], common: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch["runs"].is_valid())
             lists, ids = batch["runs"], batch["doc_id"].to_numpy(zero_copy_only=False)
-            bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            text_of = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
             listed = lists.flatten()
-            trigger, first, last = (listed.field(i).to_numpy() for i in range(3))
+            chosen = listed.field(3).to_numpy(zero_copy_only=False) == common
+            trigger, first, last = (listed.field(i).to_numpy()[chosen] for i in range(3))
+            bounds = np.searchsorted(text_of[chosen], np.arange(len(lists) + 1))
             for row, past, data, offsets in parts(flat(batch, "text"), self.chunk):
                 texts = self.units(data, offsets)
                 held = slice(bounds[row], bounds[past])
@@ -180,8 +191,8 @@ class Repeats:
         return grams(texts.hashes, self.length)[start].view(np.int64), start - texts.rows[text], text
 
     def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every window of each phrase as a row of its own."""
-        for batch in self.phrases(batches):
+        """Every window of the listed runs with common triggers as a row of its own."""
+        for batch in self._listed(batches, common=True):
             if batch.num_rows:
                 name, place, text = self.names(batch["phrase"])
                 yield pa.RecordBatch.from_arrays(
@@ -241,7 +252,6 @@ class Repeats:
 
     def spread(self, windows: DataFrame) -> DataFrame:
         """Repeated spans of windows of very common triggers, by built-in aggregation that combines before it shuffles."""
-        windows = staged(windows, "common-windows")
         groups = (windows.groupBy("name", "trigger")
                   .agg(F.min(F.struct("doc_id", "first")).alias("start"), F.count(F.lit(1)).alias("n"))
                   .where("n > 1"))
@@ -256,18 +266,17 @@ class Repeats:
         ``docs`` has ``doc_id`` and ``text``, the latter as bytes that are never null.
         """
         runs = docs.mapInArrow(self.runs, RUNS)
-        counts = staged(runs.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "common-triggers")
-
-        def listed(counts: DataFrame) -> DataFrame:
-            return docs.join(
-                runs.join(counts, "trigger").groupBy("doc_id")
-                .agg(F.collect_list(F.struct("trigger", "first", "last")).alias("runs")), "doc_id")
-
-        phrases = listed(counts.where(F.col("n") <= self.most_runs)).mapInArrow(self.phrases, PHRASES)
-        found = phrases.repartition("trigger").sortWithinPartitions("trigger").mapInArrow(self.compared, SPANS)
-        common = counts.where(F.col("n") > self.most_runs)
-        if not common.isEmpty():
-            found = found.unionByName(self.spread(listed(common).mapInArrow(self.windows, WINDOWS)))
+        counts = staged(runs.groupBy("trigger").agg(F.sum("places").alias("n")).where("n > 1"), "repeated-triggers")
+        lists = staged(
+            runs.join(counts, "trigger").groupBy("doc_id")
+            .agg(F.collect_list(F.struct("trigger", "first", "last", (F.col("n") > self.most_runs).alias("common"))).alias("runs")),
+            "repeated-runs")
+        # A left join, as the caller's join with the spans is: Spark then shuffles the texts once for both.
+        listed = docs.join(lists, "doc_id", "left")
+        found = (listed.mapInArrow(self.phrases, PHRASES).repartition("trigger").sortWithinPartitions("trigger")
+                 .mapInArrow(self.compared, SPANS))
+        if not counts.where(F.col("n") > self.most_runs).isEmpty():
+            found = found.unionByName(self.spread(listed.mapInArrow(self.windows, WINDOWS)))
         return found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "past")).alias("spans"))
 
 

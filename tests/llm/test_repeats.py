@@ -75,6 +75,13 @@ def test_small_chunks_never_part_a_group(spark):
         assert ranges(500) == ranges(1 << 22)
 
 
+def test_repeats_inside_one_text(spark):
+    texts = ["w " * 21, "z" * 201, "ab" * 101, " ".join(f"p{i % 7}" for i in range(27))]
+    assert {r["doc_id"]: tuple(r)[1:] for r in remove_later_passages(documents(spark, texts)).collect()} == later_passages(texts, 20)
+    rows = remove_repeated_strings(documents(spark, texts)).collect()
+    assert {r["doc_id"]: (*tuple(r)[1:4], bytes(r["kept"])) for r in rows} == repeated_strings(texts, 200)
+
+
 def test_empty_table(spark):
     assert remove_later_passages(documents(spark, [])).count() == 0
     assert remove_repeated_strings(documents(spark, [])).count() == 0
