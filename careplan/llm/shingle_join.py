@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -66,24 +67,26 @@ class Group:
 class ShingleJoin:
     """Links at a Jaccard similarity of ``percent``, over shingles of ``words`` words.
 
-    Of each set the least ``share`` percent of its token hashes are indexed. Alike sets then share more
-    than ``least`` percent of the smaller number of tokens that the two can have; the docstring of ``enough`` tells why.
+    Of each set ``share`` percent of the tokens are indexed: those that come first when very common tokens come last and
+    hashes decide otherwise. Tokens of one in ``common`` documents count as very common. Of the indexed tokens alike sets share more than
+    ``spare``; its docstring tells why.
     """
 
     words: int = 5
     percent: int = 80
     share: int = 25
+    common: int = 500
     most_members: int = 1000
 
-    def enough(self, n: str = "n") -> F.Column:
-        """How many indexed tokens a set of ``n`` must share with any set that it links with.
+    def spare(self, n: str = "n") -> F.Column:
+        """A number of indexed tokens that a set of ``n`` can do without: it shares more with any set it links with.
 
-        A set lacks at most a part m = 1 - percent/100 of its tokens in the other. The k-th least shared token is then
+        A set lacks at most a part m = 1 - percent/100 of its tokens in the other. The k-th shared token is then
         among the first k + m * n of either set, so both index it while k <= (share - m) * n. The smaller
         set may have only percent/100 of the tokens of this one.
         """
         part = (self.share + self.percent - 100) * self.percent
-        return F.floor(F.col(n) * part / 10_000) + 1
+        return F.floor(F.col(n) * part / 10_000).cast("int")
 
     def sizes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,13 +94,33 @@ class ShingleJoin:
                 _, bounds = sets_of(data, offsets, self.words)
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, past - row), pa.array(np.diff(bounds))], names=["doc_id", "n_shingles"])
 
-    def indexed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The least tokens of each text's set."""
+    def often(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Tokens that several of the texts at hand have, with the number of those."""
+        for batch in batches:
+            for _, _, data, offsets in parts(flat(batch, "text"), 4 << 20):
+                tokens, docs = np.unique(sets_of(data, offsets, self.words)[0], return_counts=True)
+                chosen = docs > max(1, (len(offsets) - 1) // (2 * self.common))
+                yield pa.RecordBatch.from_arrays([pa.array(tokens[chosen]), pa.array(docs[chosen])], names=["token", "docs"])
+
+    def very_common(self, docs: DataFrame) -> np.ndarray:
+        """Tokens of one in ``common`` documents, sorted.
+
+        There are at most ``common`` times as many as a document has on average. They only decide an order, so
+        it does no harm that places where a token is rare aren't counted.
+        """
+        least = docs.count() // self.common + 1
+        found = docs.mapInArrow(self.often, "token long, docs long").groupBy("token").agg(F.sum("docs").alias("docs"))
+        return np.sort(np.array([r["token"] for r in found.where(F.col("docs") > least).select("token").collect()], np.int64))
+
+    def indexed(self, batches: Iterator[pa.RecordBatch], last: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The first tokens of each text's set, in an order that is the same for all texts."""
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for row, past, data, offsets in parts(flat(batch, "text"), 2 << 20):
                 tokens, bounds = sets_of(data, offsets, self.words)
                 n = np.diff(bounds)
+                if len(last):
+                    tokens = tokens[np.lexsort((tokens, np.isin(tokens, last), np.repeat(np.arange(len(n)), n)))]
                 taken = np.minimum(n, n * self.share // 100 + 1)
                 text = np.repeat(np.arange(len(n)), taken)
                 at = np.arange(len(text)) + (bounds[:-1] - np.cumsum(taken) + taken)[text]
@@ -105,22 +128,25 @@ class ShingleJoin:
                     [pa.array(tokens[at]), pa.array(ids[row:past][text]), pa.array(n[text].astype(np.int32))], names=["token", "doc_id", "n"])
 
     def shared(self, tokens: DataFrame) -> DataFrame:
-        """``doc_id, n, tokens``: documents that share enough tokens with others to link with any."""
-        common = staged(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1").select("token"), "shared-tokens")
-        return staged(tokens.join(common, "token").groupBy("doc_id", "n").agg(F.collect_list("token").alias("tokens"))
-                      .where(F.size("tokens") >= self.enough()), "token-lists")
+        """``doc_id, n, tokens``: documents that share enough tokens with others to link with any, rarest tokens first."""
+        common = staged(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1"), "shared-tokens")
+        return staged(tokens.join(common, "token").groupBy("doc_id", "n").agg(F.array_sort(F.collect_list(F.struct("docs", "token"))).alias("tokens"))
+                      .where(F.size("tokens") > self.spare()).withColumn("tokens", F.col("tokens.token")), "token-lists")
 
     def openings(self, lists: DataFrame) -> DataFrame:
         """``doc_id, grp, part, member``: the groups of documents in which each document is, or must look for links.
 
-        Documents with the same least shared token make a group; large groups have several parts. The matrix
-        of tokens and groups bounds how much a document can share with any member. Of two groups, or parts,
+        Each document leaves out as many of its commonest tokens as it can spare. What two alike documents share
+        beyond those includes their rarest shared token, so passages that many documents hold open nothing.
+        Documents with the same least remaining token make a group; large groups have several parts. The
+        matrix of tokens and groups tells which groups hold a token of a document. Of two groups, or parts,
         the documents of the later one look into the earlier.
         """
-        lists = lists.withColumn("own", F.array_min("tokens"))
+        lists = lists.withColumn("tokens", F.slice("tokens", F.lit(1), F.size("tokens") - self.spare()))
+        lists = lists.select("doc_id", "tokens", F.array_min("tokens").alias("own"))
         cells = lists.select(F.explode("tokens").alias("token"), F.col("own").alias("grp")).distinct()
-        found = (lists.select("doc_id", "n", "own", F.explode("tokens").alias("token")).join(cells, "token").where("grp <= own")
-                 .groupBy("doc_id", "n", "own", "grp").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= self.enough()))
+        found = (lists.select("doc_id", "own", F.explode("tokens").alias("token")).join(cells, "token").where("grp <= own")
+                 .select("doc_id", "own", "grp").distinct())
         parts_of = lists.groupBy(F.col("own").alias("grp")).agg(F.ceil(F.count(F.lit(1)) / self.most_members).cast("int").alias("parts"))
         mine = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
         return (found.join(parts_of, "grp").withColumn("mine", F.when(F.col("own") == F.col("grp"), mine))
@@ -186,7 +212,7 @@ class ShingleJoin:
         """
         texts = docs.select(docs["doc_id"].alias("doc_id"), F.coalesce(docs["text"], F.lit("")).cast("binary").alias("text"))
         known = texts.where("doc_id is not null")
-        lists = self.shared(known.mapInArrow(self.indexed, TOKENS))
+        lists = self.shared(known.mapInArrow(partial(self.indexed, last=self.very_common(known)), TOKENS))
         # Without the documents just left out, some tokens are no longer shared.
         lists = self.shared(lists.select(F.explode("tokens").alias("token"), "doc_id", "n"))
         openings = (self.openings(lists).groupBy("doc_id")

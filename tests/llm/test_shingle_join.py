@@ -39,10 +39,10 @@ def made_up_texts():
     return texts
 
 
-@pytest.mark.parametrize("most_members", [1000, 2])
-def test_no_link_is_missed(spark, most_members):
+@pytest.mark.parametrize("common, most_members", [(500, 1000), (10, 2)])
+def test_no_link_is_missed(spark, common, most_members):
     texts = made_up_texts()
-    rows = ShingleJoin(most_members=most_members).classes(documents(spark, texts)).collect()
+    rows = ShingleJoin(common=common, most_members=most_members).classes(documents(spark, texts)).collect()
     assert len(rows) == len(texts)
     assert {r["doc_id"]: tuple(r)[1:] for r in rows} == classes(texts)
 
