@@ -166,39 +166,44 @@ class ShingleJoin:
 
     def links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links that join what is alike, for rows sorted by group with the members first."""
-        key, members, group, found = None, [], None, []
+        key, members, group, root, found = None, [], None, None, []
         for batch in batches:
             for grp, part, member, doc_id, tokens in zip(*(batch[c].to_pylist() for c in ("grp", "part", "member", "doc_id", "tokens"))):
                 if key != (grp, part):
-                    found += self._within(members)
+                    if members and group is None:
+                        found += self._within(members)[2]
                     key, members, group = (grp, part), [], None
                 tokens = np.frombuffer(tokens, np.int64)
                 if member:
                     members.append((doc_id, tokens))
                 elif members:
-                    group = group or Group.of(members, self.percent)
-                    found += [(doc_id, int(i)) for i in group.ids[group.alike(tokens)]]
+                    if group is None:
+                        group, root, within = self._within(members)
+                        found += within
+                    found += [(doc_id, int(group.ids[j])) for j in self._one_each(group.alike(tokens), root)]
             yield self._pairs(found)
             found = []
-        yield self._pairs(self._within(members))
+        yield self._pairs(self._within(members)[2] if members and group is None else [])
+
+    @staticmethod
+    def _one_each(alike: np.ndarray, root: np.ndarray) -> np.ndarray:
+        """One of the alike members for each class that links have joined already."""
+        return alike[np.unique(root[alike], return_index=True)[1]]
 
     @staticmethod
     def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    def _within(self, members: list[tuple[int, np.ndarray]]) -> list[tuple[int, int]]:
-        """Links among members; one is left out once others join its two ends."""
-        if len(members) < 2:
-            return []
+    def _within(self, members: list[tuple[int, np.ndarray]]) -> tuple[Group, np.ndarray, list[tuple[int, int]]]:
+        """The group, the class of each member, and the links that join the classes, none of them needless."""
         group, root, found = Group.of(members, self.percent), np.arange(len(members)), []
         for i, (doc_id, tokens) in enumerate(members):
             if (root == root[0]).all():
                 break
             alike = group.alike(tokens)
-            _, first = np.unique(root[alike], return_index=True)
-            found += [(doc_id, int(group.ids[j])) for j in alike[first] if root[j] != root[i]]
+            found += [(doc_id, int(group.ids[j])) for j in self._one_each(alike, root) if root[j] != root[i]]
             root[np.isin(root, root[alike])] = root[i]
-        return found
+        return group, root, found
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """The size of each document's shingle set and the smallest ``doc_id`` that links lead to.
