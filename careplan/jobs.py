@@ -200,9 +200,22 @@ def recommendation_changes(spark: SparkSession, base: str, now=None) -> DataFram
                                             _catalog(spark, base), now)
 
 
-def merge_profile_changes(spark: SparkSession, base: str) -> DataFrame:
-    """The member table with the change feed applied."""
-    return members.merge_profile_changes(_t(spark, base, "users"), _t(spark, base, "profile_changes"))
+def _new_version(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` as a new version of table ``name`` in a folder of its own and read it back."""
+    path = f"{folder or fresh_dir(df.sparkSession, name)}/{name}.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def merge_profile_changes(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Apply the change feed: write the members' new version and, beside it, the changes that can't apply.
+
+    Both go to ``folder``, a new one by default, as ``users`` and ``quarantined_changes``.
+    """
+    folder = folder or fresh_dir(spark, "merged-changes")
+    _new_version(quarantined_changes(spark, base), "quarantined_changes", folder)
+    users = members.merge_profile_changes(_t(spark, base, "users"), _t(spark, base, "profile_changes"))
+    return _new_version(users, "users", folder)
 
 
 def quarantined_changes(spark: SparkSession, base: str) -> DataFrame:
@@ -290,13 +303,15 @@ def create_blank_packages(spark: SparkSession, base: str, now=None) -> DataFrame
                                          now)
 
 
-onboard_new_users = create_blank_packages
+def onboard_new_users(spark: SparkSession, base: str, now=None) -> DataFrame:
+    """The new version of the packages, with a blank one for each new account."""
+    return _new_version(create_blank_packages(spark, base, now), "packages")
 
 
 def onboard_registered_users(spark: SparkSession, base: str, now=None) -> DataFrame:
     """A blank package for each changed member present in the registry, unless one exists."""
     candidates = pkg_ops.registered_users(_changed(spark, base), _t(spark, base, "app_users"))
-    return pkg_ops.create_blank_packages(_t(spark, base, "packages"), candidates, now)
+    return _new_version(pkg_ops.create_blank_packages(_t(spark, base, "packages"), candidates, now), "packages")
 
 
 def count_matched(spark: SparkSession, base: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from careplan import schemas
 from careplan.functions import rule_text
-from careplan.session import ansi_off, quiet_analysis_errors
+from careplan.session import ansi_off, broadcast_if_small, quiet_analysis_errors
 
 # Reserved names for columns the evaluation carries next to the profile columns.
 KEY_PREFIX = "__cp_key_"
@@ -40,7 +40,6 @@ RULE = "__cp_rule_"
 VALID = "__cp_valid"
 VERDICT = "verdict"
 
-MAX_DISTINCT_EXPRESSIONS = 50_000
 CHUNK_SIZE = 50
 ANALYSE_BATCH = 200
 
@@ -49,10 +48,6 @@ REASON_OPERATOR = "operator"
 REASON_INVALID = "invalid"
 
 
-class TooManyExpressions(RuntimeError):
-    """More distinct rule texts than the configured cap."""
-
-
 def evaluation_frame(profiles: DataFrame, keys: list[str]) -> DataFrame:
     """Profiles with string columns collated case-insensitively and raw keys kept aside."""
     exprs = [f"`{k}` AS `{KEY_PREFIX + k}`" for k in keys]
@@ -64,15 +59,6 @@ def evaluation_frame(profiles: DataFrame, keys: list[str]) -> DataFrame:
     return profiles.selectExpr(*exprs, f"true AS `{FOUND}`")
 
 
-def _first_line(exc: Exception) -> str:
-    text = str(exc).strip()
-    for line in text.splitlines():
-        line = line.strip()
-        if line:
-            return line[:500]
-    return type(exc).__name__
-
-
 @dataclass
 class RuleSet:
     """Distinct rule texts, checked against an evaluation frame and numbered.
@@ -118,9 +104,6 @@ class RuleSet:
 def analyse(frame: DataFrame, texts: list[str]) -> RuleSet:
     """Check distinct texts against ``frame`` (an evaluation frame) and number the valid ones."""
     texts = sorted({t for t in texts if t is not None})
-    if len(texts) > MAX_DISTINCT_EXPRESSIONS:
-        raise TooManyExpressions(
-            f"{len(texts)} distinct rule expressions exceed the cap of {MAX_DISTINCT_EXPRESSIONS}")
     spark = frame.sparkSession
     # Analysis needs only the schema: an empty local frame analyses fastest.
     frame = spark.createDataFrame([], frame.schema)
@@ -142,7 +125,7 @@ def analyse(frame: DataFrame, texts: list[str]) -> RuleSet:
         for start in range(0, len(candidates), ANALYSE_BATCH):
             batch = candidates[start:start + ANALYSE_BATCH]
             for text, typ in _analyse_batch(frame, batch, result):
-                if isinstance(typ.dataType, (T.BooleanType, T.NullType)):
+                if isinstance(typ.dataType, T.BooleanType):
                     good.append(text)
                 else:
                     result.invalid[text] = (
@@ -155,11 +138,15 @@ def _analyse_batch(frame: DataFrame, batch: list[str], result: RuleSet) -> list:
     """Parse and analyse a batch of texts in one call, each text parsed on its own.
 
     On failure the batch is split in halves until the failing texts stand alone; each
-    of those is recorded as invalid with the first line of its error.
+    of those is recorded as invalid with its error. A text must also work as part of a
+    filter: that rejects aliases, window functions and functions that make rows.
     """
     try:
         types = frame.selectExpr(f"`{FOUND}`", *batch).schema.fields[1:]
         if len(types) == len(batch):
+            booleans = [t for t, typ in zip(batch, types) if isinstance(typ.dataType, T.BooleanType)]
+            if booleans:
+                frame.where(" OR ".join(map(_wrapped, booleans)))
             return list(zip(batch, types))
         # A star expands to several columns: find it like any other bad text.
         if len(batch) == 1:
@@ -167,7 +154,7 @@ def _analyse_batch(frame: DataFrame, batch: list[str], result: RuleSet) -> list:
             return []
     except PySparkException as exc:
         if len(batch) == 1:
-            result.invalid[batch[0]] = (REASON_INVALID, _first_line(exc))
+            result.invalid[batch[0]] = (REASON_INVALID, str(exc).strip())
             return []
     half = len(batch) // 2
     return (_analyse_batch(frame, batch[:half], result)
@@ -175,12 +162,8 @@ def _analyse_batch(frame: DataFrame, batch: list[str], result: RuleSet) -> list:
 
 
 def distinct_texts(df: DataFrame, column: str = "ruleExpression") -> list[str]:
-    """Collect the distinct texts of a rule column, failing clearly above the cap."""
-    rows = df.select(column).distinct().limit(MAX_DISTINCT_EXPRESSIONS + 1).collect()
-    if len(rows) > MAX_DISTINCT_EXPRESSIONS:
-        raise TooManyExpressions(
-            f"more than {MAX_DISTINCT_EXPRESSIONS} distinct rule expressions in {column}")
-    return [r[0] for r in rows]
+    """The distinct texts of a rule column: as many as people wrote, however many rows hold them."""
+    return [r[0] for r in df.select(column).distinct().collect()]
 
 
 def _wrapped(text: str) -> str:
@@ -327,18 +310,17 @@ def match_counts(profiles: DataFrame, ruleset: RuleSet) -> DataFrame:
 def evaluate_catalog(profiles: DataFrame, rules: DataFrame, ruleset: RuleSet) -> DataFrame:
     """Verdict of every profile row on every catalog rule with a valid or NULL text.
 
-    The numbered rule catalog is inlined as a literal array that each member row
-    explodes, and each pair evaluates only its own expression: no join and no shuffle.
+    Every member meets the numbered rule catalog, which is broadcast if it is small, and
+    each pair evaluates only its own expression: members aren't shuffled.
     Output: ``(user_id, guideline_id, riskType, status)``.
     """
-    from careplan.operators.rules import catalog_array
     spark = profiles.sparkSession
     text = F.col("ruleExpression")
     numbered = rules.where(ruleset.validity_column(text)).select(
         F.col("guideline_id").alias("__cp_g"), F.col("riskType").alias("__cp_r"),
         ruleset.number_column(text).alias(EXPR_NO))
     frame = evaluation_frame(profiles, ["user_id"])
-    exploded = frame.select("*", F.inline(catalog_array(numbered)))
+    exploded = frame.crossJoin(broadcast_if_small(numbered))
     with ansi_off(spark):
         own = _dispatch(ruleset, ruleset.valid_texts)
         return exploded.select(

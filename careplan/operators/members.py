@@ -63,8 +63,7 @@ def late_changes(changes: DataFrame, users: DataFrame) -> DataFrame:
     j = c.join(u, c["user_id"] == u["__owner"], "inner")
     return j.where(F.col("lastModifiedOn") <= F.col("lastEvaluatedOn")).select(
         "event_id", "user_id", "lastModifiedOn", "received_at", "lastEvaluatedOn",
-        (F.unix_seconds("received_at") - F.unix_seconds("lastModifiedOn")).cast("bigint").alias(
-            "delay_seconds"))
+        F.expr("(unix_micros(received_at) - unix_micros(lastModifiedOn)) div 1000000").alias("delay_seconds"))
 
 
 def split_changes(changes: DataFrame, users: DataFrame, cutoff: str = "lastModifiedOn"):

@@ -14,8 +14,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careplan.session import fits_broadcast
-
 SOURCE_PREFIX = "__src_"
 IN_TARGET = "__in_target"
 IN_SOURCE = "__in_source"
@@ -43,32 +41,10 @@ def upsert(target: DataFrame, source: DataFrame, key: str,
     ``source`` must hold one row per key and carry every target column. ``on_match``
     values may refer to target columns by name and source columns through :func:`src`.
 
-    When the source passes the broadcast size check, the target is never shuffled: it
-    meets the broadcast source in a left join (updates), its key column alone meets the
-    source keys in a broadcast semi join (which keys exist), and only the source rows
-    whose key is absent are appended. Otherwise one full outer join on the key.
+    One full outer join on the key, whatever the sizes.
     """
-    source = source.select(*target.columns)
-    if not fits_broadcast(source):
-        return _upsert_shuffled(target, source, key, on_match)
-    s = F.broadcast(_prefixed(source))
-    j = target.join(s, target[key] == s[SOURCE_PREFIX + key], "left")
-    updated = j.select(*[
-        (F.when(present(), on_match[c]).otherwise(F.col(f"`{c}`")) if c in on_match
-         else F.col(f"`{c}`")).alias(c)
-        for c in target.columns])
-    keys = F.broadcast(source.select(F.col(f"`{key}`").alias(SOURCE_PREFIX + key)))
-    existing = target.join(keys, target[key] == keys[SOURCE_PREFIX + key], "left_semi").select(
-        F.col(f"`{key}`").alias(SOURCE_PREFIX + key))
-    added = source.join(existing, source[key] == existing[SOURCE_PREFIX + key], "left_anti")
-    return updated.unionByName(added)
-
-
-def _upsert_shuffled(target: DataFrame, source: DataFrame, key: str,
-                     on_match: Mapping[str, Column]) -> DataFrame:
-    """:func:`upsert` as one full outer join on the key, for sources of any size."""
     t = target.withColumn(IN_TARGET, F.lit(True))
-    s = _prefixed(source)
+    s = _prefixed(source.select(*target.columns))
     j = t.join(s, t[key] == s[SOURCE_PREFIX + key], "full_outer")
     cols = []
     for c in target.columns:

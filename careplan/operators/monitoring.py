@@ -103,12 +103,12 @@ def package_contents(packages: DataFrame, items: DataFrame) -> DataFrame:
 def daily_changes(changes: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Per UTC day: exact distinct events and approximately distinct members (HyperLogLog++).
 
-    Redelivered copies share an event id, so counting distinct event ids counts each once;
+    Redelivered copies share an event id and are dropped first, so each event counts once;
     the member estimate is within a few percent at the default ``relative_error``.
     """
-    valid = changes.where(F.col("lastModifiedOn").isNotNull())
-    return valid.groupBy(utc_day(F.col("lastModifiedOn")).alias("day")).agg(
-        F.countDistinct("event_id").alias("changes"),
+    valid = changes.where(F.col("lastModifiedOn").isNotNull()).select("event_id", "user_id", "lastModifiedOn")
+    return valid.dropDuplicates(["event_id"]).groupBy(utc_day(F.col("lastModifiedOn")).alias("day")).agg(
+        F.count(F.lit(1)).alias("changes"),
         F.approx_count_distinct("user_id", relative_error).cast("double").alias("members_estimate"))
 
 

@@ -8,30 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from careplan import schemas
 from careplan.functions.columns import rule_id
 from careplan.session import broadcast_if_small, now_lit
 
-# Largest rule catalog that is inlined into the plan as a literal array.
-MAX_INLINE_RULES = 20_000
-
-
-def catalog_array(catalog: DataFrame, max_rows: int = MAX_INLINE_RULES) -> Column:
-    """A catalog-sized frame as a constant ``array<struct>`` column, types kept.
-
-    The rows are serialised to one JSON text by Spark itself and parsed back with the
-    frame's own schema, so the constant is folded once when the plan is optimised.
-    Fails clearly when the frame holds more than ``max_rows`` rows.
-    """
-    if catalog.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"catalog of more than {max_rows} rows cannot be inlined")
-    fields = [F.col(f"`{f.name}`") for f in catalog.schema.fields]
-    text = catalog.agg(F.to_json(F.collect_list(F.struct(*fields)))).first()[0]
-    return F.from_json(F.lit(text), T.ArrayType(catalog.schema))
-
-
 GUIDELINE_COLUMNS = schemas.columns(schemas.GUIDELINES)
 RULE_COLUMNS = schemas.columns(schemas.USER_RULES)
 
@@ -86,13 +67,12 @@ def risk_rules(guidelines: DataFrame, diseases: DataFrame, include_drafts: bool
 def expand_rules(changed: DataFrame, rules: DataFrame, now) -> DataFrame:
     """Every changed member with each published rule: the fresh pending user rules.
 
-    The rule catalog (two rows per published guideline, size-checked) becomes a literal
-    array that each member row explodes into its 2 x G rules, so members are never
-    shuffled and no join is planned.
+    The result is the product of both by definition. The rule catalog (two rows per
+    published guideline) is broadcast if it is small, so members aren't shuffled.
     """
     members = changed.select("user_id")
     ts = now_lit(now)
-    return members.select("user_id", F.inline(catalog_array(rules))).select(
+    return members.crossJoin(broadcast_if_small(rules)).select(
         rule_id(F.col("user_id"), F.col("riskType"), F.col("guideline_id")).alias("rule_id"),
         "user_id", "guideline_id", "originate", "description", "concernedfactors", "riskDefine",
         "disease_name", "riskType", "ruleExpression",

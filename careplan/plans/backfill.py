@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careplan import schemas
-from careplan.functions.columns import utc_day
 from careplan.operators import members
 from careplan.plans import cycle
+from careplan.session import absent_path
 from careplan.sources.tables import Catalog, State, conform
 
 
@@ -31,15 +30,16 @@ class DailyReplay:
         return f"{self.root}/day={day.isoformat()}"
 
     def completed(self, day: dt.date) -> State | None:
-        try:
-            self.spark.read.json(f"{self.folder(day)}/_done").limit(1).count()
-            return State(**{t: conform(self.spark.read.parquet(f"{self.folder(day)}/state/{t}"), t)
-                            for t in schemas.STATE_TABLES})
-        except PySparkException:
-            return None
+        with absent_path():
+            if not self.spark.read.schema("day date").json(f"{self.folder(day)}/_done").isEmpty():
+                return State(**{t: conform(self.spark.read.parquet(f"{self.folder(day)}/state/{t}"), t)
+                                for t in schemas.STATE_TABLES})
+        return None
 
     def run_day(self, state: State, catalog: Catalog, changes: DataFrame, day: dt.date) -> State:
-        todays = changes.where(utc_day(F.col("lastModifiedOn")) == F.lit(day))
+        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        todays = changes.where(F.col("lastModifiedOn").between(
+            F.lit(start), F.lit(start + dt.timedelta(days=1, microseconds=-1))))
         users = members.merge_profile_changes(state.users, todays)
         now = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
         store = cycle.StateStore(self.spark, f"{self.folder(day)}/stages")

@@ -8,6 +8,8 @@ import logging
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,27 +75,17 @@ def ansi_off(spark: SparkSession):
         spark.conf.set("spark.sql.ansi.enabled", before)
 
 
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                    max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
     """Whether ``df`` holds at most ``max_rows`` rows and ``max_bytes`` of JSON text.
 
-    One job reads at most ``max_rows + 1`` rows and sums their JSON length, so the check
-    stays cheap even on a large frame. The verdict is remembered per session and plan,
-    so a catalog read again is not measured again.
+    It is measured each time, as files may have changed since; use it on catalog tables.
     """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows, max_bytes)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        row = df.limit(max_rows + 1).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))).alias("b"),
-        ).first()
-        small = row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
-        _SIZE_CHECKS[key] = small
-    return small
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))).alias("b"),
+    ).first()
+    return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
@@ -109,10 +101,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
 @contextlib.contextmanager
 def quiet_analysis_errors():
     """Silence the error log PySpark writes for each expected analysis failure."""
-    logger = logging.getLogger("SQLQueryContextLogger")
+    logger = PySparkLogger.getLogger("SQLQueryContextLogger")
     before = logger.level
     logger.setLevel(logging.CRITICAL)
     try:
         yield
     finally:
         logger.setLevel(before)
+
+
+@contextlib.contextmanager
+def absent_path():
+    """Pass over the error that a path doesn't exist; every other error is raised."""
+    try:
+        yield
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise

@@ -50,7 +50,7 @@ def conform(df: DataFrame, name: str, declared: T.StructType | None = None,
                 f"declared {field.dataType.simpleString()}")
         col = f"`{have.name}`"
         if isinstance(have.dataType, T.TimestampNTZType):
-            col = f"to_utc_timestamp(CAST({col} AS TIMESTAMP), current_timezone())"
+            col = f"from_utc_timestamp(CAST({col} AS TIMESTAMP), current_timezone())"
         elif have.dataType != field.dataType:
             col = f"CAST({col} AS {field.dataType.simpleString()})"
         cols.append(f"{col} AS `{field.name}`")
@@ -105,18 +105,15 @@ def read_state(spark: SparkSession, base: str) -> State:
     return State(**{n: read_table(spark, base, n) for n in schemas.STATE_TABLES})
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], schemas.TABLES[name])
-
-
 def table_row_counts(spark: SparkSession, base: str, names: list[str] | None = None) -> DataFrame:
     """Read each table with its declared schema and count its rows, repeated rows included.
 
     The counts run as one Spark job over the union of per-table counts.
     """
     names = names or list(schemas.TABLES)
-    parts = [read_table(spark, base, n).select(F.lit(n).alias("table_name")) for n in names]
+    parts = [read_table(spark, base, n).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(n).alias("table_name"), "rows") for n in names]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+    return union

@@ -1,4 +1,4 @@
-"""Keyed updates: the broadcast-split upsert equals the one-join upsert on awkward rows."""
+"""Keyed updates: the upsert on awkward rows."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ def rows(df):
     return Counter(tuple(r[c] for c in sorted(df.columns)) for r in df.collect())
 
 
-def test_both_upsert_paths_agree_on_nulls_repeats_and_conflicts(spark):
+def test_upsert_handles_nulls_repeats_and_conflicts(spark):
     schema = "k string, v int, note string"
     # Target with a NULL key, a repeated key and a stored NULL value.
     target = spark.createDataFrame(
@@ -23,19 +23,7 @@ def test_both_upsert_paths_agree_on_nulls_repeats_and_conflicts(spark):
     source = spark.createDataFrame(
         [("b", 10, "new"), ("c", 20, "new"), ("d", 30, "new"), (None, 40, "new")], schema)
     on_match = {"v": F.coalesce(F.col("v"), F.lit(0)) + merge.src("v")}
-    split = merge.upsert(target, source, "k", on_match)
-    joined = merge._upsert_shuffled(target, source, "k", on_match)
-    assert rows(split) == rows(joined)
-    assert rows(split) == Counter({
+    assert rows(merge.upsert(target, source, "k", on_match)) == Counter({
         ("a", "old", 1): 1, ("b", "old", 10): 1, ("b", "twin", 15): 1, (None, "nokey", 7): 1,
         ("c", "old", 23): 1, ("d", "new", 30): 1, (None, "new", 40): 1})
 
-
-def test_split_upsert_never_shuffles_the_target(spark, capsys):
-    target = spark.range(1000).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("v"))
-    source = spark.createDataFrame([("5", 2), ("x", 3)], "k string, v int")
-    merged = merge.upsert(target, source, "k", {"v": merge.src("v")})
-    merged.explain()
-    plan = capsys.readouterr().out
-    assert "FullOuter" not in plan and "SortMergeJoin" not in plan
-    assert rows(merged.where("k in ('5', 'x')")) == Counter({("5", 2): 1, ("x", 3): 1})
