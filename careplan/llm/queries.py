@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careplan.llm import (exact_dedup, mixing, neighbours, packing, quality, repetitive_text,
+from careplan.llm import (exact_dedup, language, mixing, neighbours, packing, quality, repetitive_text,
                           shingle_join, substring_dedup, warc)
 
 
@@ -42,6 +42,11 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     return quality.score_quality(table(spark, base, "documents"), table(spark, base, "labels"))
 
 
+def page_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Each page's language, from its text, markup, address and host; the documents teach what languages look like."""
+    return language.identify_languages(table(spark, base, "pages"), table(spark, base, "documents"))
+
+
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Where each piece of each document lies in windows of at most 4096 tokens."""
     placed = packing.pack_documents(table(spark, base, "documents"), tokenizer())
