@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import tempfile
 from collections import Counter
 
@@ -55,3 +56,29 @@ def test_recommendation_stream_resumes_without_loss_or_repeat(spark, sf0001):
     assert rows_of(got) == rows_of(expected)
     assert got.count() > 0
     assert got.count() == got.select("event_id", "checkupitem_id").distinct().count()
+
+
+def test_recommendation_stream_restarts_with_sixty_more_rules(spark, sf0001):
+    changes = members.dedupe_events(read_table(spark, sf0001, "profile_changes"))
+    users = read_table(spark, sf0001, "users")
+    catalog = read_catalog(spark, sf0001)
+    added = F.concat(F.lit("added-"), F.col("id"))
+    guidelines = (catalog.guidelines.where("status = '已发布'").limit(1).drop("examguideline_id", "highriskexpression")
+                  .crossJoin(spark.range(60)).withColumn("examguideline_id", added)
+                  .withColumn("highriskexpression", F.concat(F.lit("age > "), F.col("id"))))
+    solutions = (catalog.solutions.limit(1).withColumn("examguideline_id", F.lit("added-20"))
+                 .withColumn("examsolution_id", F.lit("added")).withColumn("riskType", F.lit("high"))
+                 .withColumn("startage", F.lit(0)).withColumn("endage", F.lit(200)))
+    grown = dataclasses.replace(
+        catalog, guidelines=catalog.guidelines.unionByName(guidelines.select(catalog.guidelines.columns)),
+        solutions=catalog.solutions.unionByName(solutions))
+    root = tempfile.mkdtemp(prefix="careplan-stream-")
+    parts = [changes.where(F.col("event_id") % 2 == i) for i in (0, 1)]
+    expected = Counter()
+    for part, rules in zip(parts, (catalog, grown)):
+        part.write.parquet(f"{root}/feed", mode="append")
+        feed.start_recommendations(spark, f"{root}/feed", users, rules, f"{root}/items", f"{root}/ck").awaitTermination()
+        expected += rows_of(feed.recommendations_for_changes(part, users, rules))
+    got = feed.read_output(spark, f"{root}/items")
+    assert rows_of(got) == expected
+    assert got.where("solution_id = 'added'").count() > 0
