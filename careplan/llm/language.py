@@ -16,6 +16,7 @@ from careplan.llm.staging import staged
 GRAMS = 1 << 16  # hash values that letter trigrams share
 STRETCH = 1 << 20
 NOT_TEXT = r"(?is)<!--.*?-->|<(script|style|nav|header|footer|aside|noscript)\b.*?</\1\s*>|<[^>]*>"
+MAIN_PART = r"(?is)<(article|main)\b[^>]*>(.*)</\1\s*>"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -123,7 +124,8 @@ def identify_languages(pages: DataFrame, samples: DataFrame, most_grams: int = 6
                        salts: int = 16) -> DataFrame:
     """Tell each page's language by Bayes' rule from its text, markup, address and host.
 
-    * text: trigrams of letters, learnt from all ``samples`` (``text, lang``); navigation, scripts and the like are left out;
+    * text: trigrams of letters, learnt from all ``samples`` (``text, lang``);
+      of a page that marks its main part (``article`` or ``main``) only that part is read, of others all but navigation, scripts and the like;
     * markup: the language that the ``html`` element declares;
     * address: the suffix of the host name;
     * host: the languages of the host's other pages, smoothed towards those of its domain (the
@@ -146,7 +148,7 @@ def identify_languages(pages: DataFrame, samples: DataFrame, most_grams: int = 6
     host = code(url, r"^(?:[a-z][a-z0-9+.\-]*:)?//(?:[^/?#@]*@)?([^/?#:@]+)")
     rows = pages.select(pages["page_id"].alias("page_id"), host.alias("host"), code(host, r"\.([a-z]{2,3})\.?$").alias("suffix"),
                         code(page, r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]{2,3})(?![a-z])").alias("declared_lang"),
-                        F.regexp_replace(page, NOT_TEXT, " ").alias("text"))
+                        F.regexp_replace(F.coalesce(F.nullif(F.regexp_extract(page, MAIN_PART, 2), F.lit("")), page), NOT_TEXT, " ").alias("text"))
     if not n:
         none = F.lit(None).cast("string")
         return rows.select("page_id", none.alias("lang"), none.cast("double").alias("probability"), none.alias("text_lang"), "declared_lang")
