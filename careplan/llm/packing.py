@@ -35,7 +35,7 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         """Encode new words in one go, with a special token between them."""
         plain = [w for w in words if "<" not in w]
-        ids = np.array(self.tokenizer.encode(self.mark.join(plain), add_special_tokens=False).ids, "<u4")
+        ids = np.array(self.tokenizer.encode_batch_fast([self.mark.join(plain)], add_special_tokens=False)[0].ids, "<u4")
         ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids))
         raw, start = ids.tobytes(), 0
         for word, end in zip(plain, ends.tolist()):
