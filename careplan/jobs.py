@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from careplan import schemas
 from careplan.operators import catalog as catalog_ops
-from careplan.operators import evaluate, items as item_ops, members, monitoring
+from careplan.operators import evaluate, history, items as item_ops, members, monitoring
 from careplan.operators import packages as pkg_ops
 from careplan.operators import rules as rule_ops
 from careplan.plans import cycle, recommend, stages
@@ -223,6 +223,20 @@ def quarantined_changes(spark: SparkSession, base: str) -> DataFrame:
     return members.quarantined_changes(_t(spark, base, "profile_changes"), _t(spark, base, "users"))
 
 
+def profile_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each member's profile: what was known about a member on a given day."""
+    versions = history.profile_history(_t(spark, base, "users"), _t(spark, base, "profile_changes"))
+    return versions.select("user_id", "valid_from", "valid_to", *schemas.CHANGE_FIELDS)
+
+
+def risk_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Since when, and until when, each member matched each published risk rule."""
+    _, rules, ruleset, users = _catalog_rules(spark, base)
+    versions = _new_version(history.profile_versions(users, _t(spark, base, "profile_changes")), "profile_versions")
+    hits = recommend.member_rule_hits(versions, rules, ["user_id", "valid_from", "valid_to"], ruleset)
+    return history.matched_periods(hits)
+
+
 def recommend_after_changes(spark: SparkSession, base: str, now=None) -> DataFrame:
     """Apply the whole feed to the profiles, then recommend for every changed member."""
     users = members.merge_profile_changes(_t(spark, base, "users"), _t(spark, base, "profile_changes"))
@@ -387,11 +401,15 @@ def _store(spark: SparkSession, label: str) -> cycle.StateStore:
     return cycle.StateStore(spark, fresh_dir(spark, label))
 
 
+def _written(spark: SparkSession, stage: str, state: src.State, now, report: stages.StageReport | None = None) -> src.State:
+    """Write what a stage changed, with its report of invalid rules, and read it back."""
+    extra = {"invalid_rules": report.invalid_rules} if report and report.invalid_rules is not None else None
+    return _store(spark, stage).write_stage(cycle.cycle_tag(now), stage, state, now, extra)
+
+
 def _one_stage(spark: SparkSession, base: str, stage: str, now) -> src.State:
-    store = _store(spark, stage)
     state, report = stages.run_stage(stage, _state(spark, base), _catalog(spark, base), now)
-    extra = {"invalid_rules": report.invalid_rules} if report.invalid_rules is not None else None
-    return store.write_stage(cycle.cycle_tag(now), stage, state, now, extra)
+    return _written(spark, stage, state, now, report)
 
 
 def prepare_changed_users(spark: SparkSession, base: str, now=None) -> DataFrame:
@@ -409,6 +427,17 @@ def generate_checkup_items(spark: SparkSession, base: str, now=None) -> DataFram
     return _one_stage(spark, base, "generate", now).checkup_items
 
 
+def recheck_after_catalog_change(spark: SparkSession, base: str, now=None) -> DataFrame:
+    """After guidelines changed: align every member's stored rules with them and judge what is new.
+
+    Returns the rule table it wrote.
+    """
+    state = _state(spark, base)
+    aligned = stages.align_rules(state.user_rules, state.users, _catalog(spark, base), now)
+    after, report = stages.match(state.replace(user_rules=_new_version(aligned, "user_rules")), now)
+    return _written(spark, "match", after, now, report).user_rules
+
+
 def clean_ineligible_items(spark: SparkSession, base: str, now=None) -> DataFrame:
     """Clean stage; returns the item table it wrote."""
     return _one_stage(spark, base, "clean", now).checkup_items
@@ -519,6 +548,45 @@ def stream_checkup_cycle(spark: SparkSession, base: str) -> DataFrame:
 
 STEPS = ("match", "solutions", "new_accounts")
 
+# Members whose profile is complete enough to be judged.
+MEMBERS_WITH_AGE = "SELECT * FROM users WHERE age > 0"
+
+# The exam lookup without solutions that name no known exam or an impossible age range.
+USABLE_EXAMS = """
+SELECT s.examguideline_id AS guideline_id, s.riskType, s.examsolution_id, s.subgroup, s.startage, s.endage,
+       s.features, f.name AS frequency, e.name AS examitem
+FROM solutions s
+JOIN exam_items e ON e.examitem_id = s.examitem_id
+LEFT JOIN frequencies f ON f.examfrequency_id = s.examfrequency_id
+WHERE s.startage IS NULL OR s.endage IS NULL OR s.startage <= s.endage
+"""
+
+
+def _query(spark: SparkSession, base: str, sql: str) -> DataFrame:
+    """The result of a query over the twelve tables, registered as temporary views under their names."""
+    for name in schemas.TABLES:
+        _t(spark, base, name).createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def match_with_replacement_query(spark: SparkSession, base: str, now=None, member_query: str = MEMBERS_WITH_AGE) -> DataFrame:
+    """Match stage that tests rules on the rows of ``member_query``; returns the rule table it wrote.
+
+    The query returns the columns of ``users`` and any number of rows per member. A rule matches if it holds
+    for at least one of its member's rows.
+    """
+    state, report = stages.match(_state(spark, base), now, profiles=_query(spark, base, member_query))
+    return _written(spark, "match", state, now, report).user_rules
+
+
+def generate_with_replacement_query(spark: SparkSession, base: str, now=None, solution_query: str = USABLE_EXAMS) -> DataFrame:
+    """Generate stage that takes its exams from ``solution_query``; returns the item table it wrote.
+
+    The query returns each solution at most once, with the columns of ``USABLE_EXAMS``.
+    """
+    exams = _query(spark, base, solution_query).withColumnRenamed("guideline_id", "examguideline_id")
+    return _written(spark, "generate", stages.generate(_state(spark, base), _catalog(spark, base), now, exams), now).checkup_items
+
 
 def run_step_with_query(spark: SparkSession, base: str, step: str, sql: str, now=None) -> DataFrame:
     """Run one step with an operator-supplied SQL query in place of the built-in one.
@@ -527,7 +595,8 @@ def run_step_with_query(spark: SparkSession, base: str, step: str, sql: str, now
     replaces:
 
     * ``match``: the verdicts, rows ``(user_id, rule_id, status)``; returns the rule table
-      with them recorded (pending rules only, as the built-in match does);
+      with them recorded (pending rules only, as the built-in match does); of several
+      verdicts on one rule, a match counts;
     * ``solutions``: the rule and solution pairs, in ``rule_solutions`` shape; returns the
       item table with the items built from them merged in;
     * ``new_accounts``: the accounts to onboard, rows with ``user_id``; returns the
@@ -535,11 +604,11 @@ def run_step_with_query(spark: SparkSession, base: str, step: str, sql: str, now
     """
     if step not in STEPS:
         raise ValueError(f"step must be one of {STEPS}")
-    for name in schemas.TABLES:
-        _t(spark, base, name).createOrReplaceTempView(name)
-    replacement = spark.sql(sql)
+    replacement = _query(spark, base, sql)
     if step == "match":
-        verdict = replacement.select("rule_id", "status").dropDuplicates(["rule_id"])
+        matched = F.bool_or(F.col("status") == F.lit(schemas.MATCH))
+        verdict = replacement.groupBy("rule_id").agg(
+            F.when(matched, F.lit(schemas.MATCH)).otherwise(F.min("status")).alias("status"))
         return stages.record_verdicts(_t(spark, base, "user_rules"), verdict)
     if step == "solutions":
         return item_ops.upsert_items(_t(spark, base, "checkup_items"), item_ops.build_items(replacement, now))

@@ -81,6 +81,22 @@ def prepare(state: State, catalog: Catalog, now, refresh: bool = False) -> State
     return state.replace(users=users, user_rules=user_rules, packages=packages, checkup_items=items)
 
 
+def align_rules(user_rules: DataFrame, users: DataFrame, catalog: Catalog, now) -> DataFrame:
+    """Stored rules brought in line with the published guidelines, for every member that has any.
+
+    Missing rules are added and withdrawn ones leave. A rule whose text changed starts again as pending but
+    keeps its ``createdOn`` and ``worker``; all others stay as they are, verdicts included.
+    """
+    owners = users.join(user_rules.select("user_id"), "user_id", "left_semi")
+    expected = expand_rules(owners, risk_rules(catalog.guidelines, catalog.diseases), now)
+    stored = user_rules.select(F.col("rule_id").alias("__id"), F.struct(*user_rules.columns).alias("__old"))
+    same = F.col("__old.ruleExpression").eqNullSafe(F.col("ruleExpression"))
+    known = F.col("__id").isNotNull()
+    return expected.join(stored, F.col("rule_id") == F.col("__id"), "left").select(*[
+        F.when(known & (F.lit(c in ("createdOn", "worker")) | same), F.col(f"__old.{c}")).otherwise(F.col(c)).alias(c)
+        for c in user_rules.columns])
+
+
 def changed_users_condition():
     return F.col("lastModifiedOn") > F.col("lastEvaluatedOn")
 
@@ -130,16 +146,31 @@ def judged_rules(user_rules: DataFrame, users: DataFrame, ruleset: evaluate.Rule
     return rest.unionByName(updated)
 
 
-def match(state: State, now, or_scope: str = "member") -> tuple[State, StageReport]:
+def any_row_verdicts(rules: DataFrame, profiles: DataFrame, ruleset: evaluate.RuleSet) -> DataFrame:
+    """``rule_id, status`` where ``profiles`` may hold any number of rows per member.
+
+    A rule matches if it holds for at least one of its member's rows.
+    """
+    judged = evaluate.evaluate_stored(rules, profiles, ruleset)
+    matched = F.bool_or(F.col("status") == F.lit(schemas.MATCH))
+    return judged.groupBy("rule_id").agg(
+        F.when(matched, F.lit(schemas.MATCH)).otherwise(F.lit(schemas.DISMATCH)).alias("status"))
+
+
+def match(state: State, now, or_scope: str = "member", profiles: DataFrame | None = None) -> tuple[State, StageReport]:
     """Give every pending rule with a valid expression a verdict; stamp judged members.
 
     The members to stamp are the owners of pending rules with a valid or NULL text:
     exactly those that receive a verdict, found without evaluating anything.
+    With ``profiles`` rules are tested on those rows instead of the members' own.
     """
     pending = state.user_rules.where(is_pending())
     frame = evaluate.evaluation_frame(state.users.limit(0), ["user_id"])
     ruleset = evaluate.analyse(frame, evaluate.distinct_texts(pending))
-    user_rules = judged_rules(state.user_rules, state.users, ruleset, or_scope)
+    if profiles is None:
+        user_rules = judged_rules(state.user_rules, state.users, ruleset, or_scope)
+    else:
+        user_rules = record_verdicts(state.user_rules, any_row_verdicts(pending, profiles, ruleset))
     judged_owners = pending.where(ruleset.validity_column(F.col("ruleExpression"))).select("user_id")
     users = members.stamp(state.users, judged_owners, now, "lastMatchedOn", "matched")
     report = StageReport(invalid_rules=evaluate.invalid_report(pending, ruleset))
@@ -174,18 +205,18 @@ def claim_rules(user_rules: DataFrame) -> DataFrame:
     return merge.update_where(user_rules, is_consumed(), {"sysflag": F.lit(schemas.TO_RELEASE)})
 
 
-def new_items(user_rules: DataFrame, catalog: Catalog, now) -> DataFrame:
-    consumed = matched_rules(user_rules)
-    sc = solution_catalog(catalog.solutions, catalog.frequencies, catalog.exam_items)
-    return item_ops.build_items(rule_solutions(consumed, sc), now)
+def generate(state: State, catalog: Catalog, now, exams: DataFrame | None = None) -> State:
+    """Consume matched rules: items per solution, counters, claimed rules, stamps.
 
-
-def generate(state: State, catalog: Catalog, now) -> State:
-    """Consume matched rules: items per solution, counters, claimed rules, stamps."""
+    ``exams``, in the shape of ``solution_catalog``, takes the place of the catalog's solutions.
+    """
+    solutions = catalog.solutions if exams is None else exams
+    if exams is None:
+        exams = solution_catalog(catalog.solutions, catalog.frequencies, catalog.exam_items)
     consumed = matched_rules(state.user_rules)
     stats = pkg_ops.count_rules(state.stats, consumed, ("matchedRules", "generatedRules"))
-    items = item_ops.upsert_items(state.checkup_items, new_items(state.user_rules, catalog, now))
-    user_rules = complete_and_claim(state.user_rules, catalog.solutions)
+    items = item_ops.upsert_items(state.checkup_items, item_ops.build_items(rule_solutions(consumed, exams), now))
+    user_rules = complete_and_claim(state.user_rules, solutions)
     users = members.stamp(state.users, consumed, now, "lastGeneratedOn", "generated")
     return state.replace(users=users, user_rules=user_rules, stats=stats, checkup_items=items)
 
