@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import functools
 import heapq
+import re
+import string
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +17,10 @@ from pyspark.sql import functions as F
 
 from careplan.llm.staging import staged
 
+#: Signs that never begin a special token or a contraction.
+SIGNS = string.punctuation.replace("<", "").replace("'", "")
+#: A word of plain letters and the signs after it.
+PLAIN = re.compile(f"([A-Za-z]+)([{re.escape(SIGNS)}]*)")
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -21,7 +28,8 @@ class WordEncoder:
     """Encodes texts through a memory of words, as little-endian 32-bit ids.
 
     The tokenizer drops white space and never merges across it, so a text's ids are those
-    of its space-separated parts. A part met before costs one look-up.
+    of its space-separated parts. A part met before costs one look-up. If the tokenizer also
+    lowers letters and parts them from signs, the letters of plain words go straight to its model.
     """
 
     def __init__(self, tokenizer_json: str, most_words: int = 400_000):
@@ -31,9 +39,25 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
         self.mark, self.mark_id = next(
             (t.content, i) for i, t in sorted(self.tokenizer.get_added_tokens_decoder().items()) if t.special)
+        self.parts_signs = self._pieces(f"Ab{SIGNS}") == ["ab", SIGNS]
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer hands to its model for a text."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)] if self.tokenizer.pre_tokenizer else [text]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words in one go, with a special token between them."""
+        """Encode new words: plain ones by their parts, the others in one go, with a special token between them."""
+        if self.parts_signs:
+            others, tokenize = [], self.tokenizer.model.tokenize
+            for word in words:
+                if plain := PLAIN.fullmatch(word):
+                    tokens = tokenize(plain[1].lower()) + (tokenize(plain[2]) if plain[2] else [])
+                    self.known[word] = array("I", [t.id for t in tokens]).tobytes()
+                else:
+                    others.append(word)
+            words = others
         plain = [w for w in words if "<" not in w]
         ids = np.array(self.tokenizer.encode_batch_fast([self.mark.join(plain)], add_special_tokens=False)[0].ids, "<u4")
         ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids))
@@ -47,7 +71,7 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        if new := [w for w in set(words) if w not in self.known]:
+        if new := list(set(words).difference(self.known)):
             if len(self.known) + len(new) > self.most_words:
                 self.known.clear()
                 new = list(set(words))
