@@ -39,7 +39,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5,
-                most_epochs: int = 2, seed: int = 17, docs_per_range: int = 50_000) -> DataFrame:
+                most_epochs: int = 2, seed: int = 17, docs_per_range: int = 5_000) -> DataFrame:
     """How many words the mix takes of each document, repeats counted.
 
     Within its source each document has a random place, given by a hash of ``doc_id``.
