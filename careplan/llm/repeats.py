@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from careplan.llm.staging import staged
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-RUNS = "trigger long, doc_id long, first int, last int, places int"
-PHRASES = "trigger long, doc_id long, first int, phrase binary"
-WINDOWS = "name long, trigger long, doc_id long, first int"
-SPANS = "doc_id long, first int, past int"
+DOCUMENT = ["owner", "version"]  # the document's number and a hash of its text, which tells texts under one number apart
+RUNS = "trigger long, owner long, version long, first int, last int, places int"
+PHRASES = "trigger long, owner long, version long, first int, phrase binary"
+WINDOWS = "name long, trigger long, owner long, version long, first int"
+SPANS = "owner long, version long, first int, past int"
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -138,7 +139,7 @@ class Repeats:
     def runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The runs of windows of each text that share their trigger, and at how many places it lies in each."""
         for batch in batches:
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+            owner, version = (batch[c].to_numpy() for c in DOCUMENT)
             for row, past, data, offsets in parts(flat(batch, "text"), self.chunk):
                 texts = self.units(data, offsets)
                 start, text = window_starts(texts.rows, self.length)
@@ -153,10 +154,10 @@ class Repeats:
                 last = np.append(new[1:], len(at)) - 1
                 own = texts.rows[text[new]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram[at[new]].view(np.int64)), pa.array(ids[row:past][text[new]]),
+                    [pa.array(gram[at[new]].view(np.int64)), pa.array(owner[row:past][text[new]]), pa.array(version[row:past][text[new]]),
                      pa.array((start[new] - own).astype(np.int32)), pa.array((start[last] - own).astype(np.int32)),
                      pa.array(np.add.reduceat(moved, new, dtype=np.int32))],
-                    names=["trigger", "doc_id", "first", "last", "places"])
+                    names=["trigger", *DOCUMENT, "first", "last", "places"])
 
     def phrases(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The text under each of a document's listed runs whose triggers aren't common."""
@@ -165,7 +166,7 @@ class Repeats:
     def _listed(self, batches: Iterator[pa.RecordBatch], common: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch["runs"].is_valid())
-            lists, ids = batch["runs"], batch["doc_id"].to_numpy(zero_copy_only=False)
+            lists, owner, version = batch["runs"], *(batch[c].to_numpy() for c in DOCUMENT)
             text_of = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
             listed = lists.flatten()
             chosen = listed.field(3).to_numpy(zero_copy_only=False) == common
@@ -179,9 +180,9 @@ class Repeats:
                 start, end = texts.starts[own + first[held]], texts.ends[own + last[held] + self.length - 1]
                 whole = data.tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(trigger[held]), pa.array(ids[row:past][text]), pa.array(first[held]),
+                    [pa.array(trigger[held]), pa.array(owner[row:past][text]), pa.array(version[row:past][text]), pa.array(first[held]),
                      pa.array([whole[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())],
-                    names=["trigger", "doc_id", "first", "phrase"])
+                    names=["trigger", *DOCUMENT, "first", "phrase"])
 
     def names(self, phrases: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A hash for each window of each phrase, the window's place in its phrase, and the phrase's number."""
@@ -196,9 +197,9 @@ class Repeats:
             if batch.num_rows:
                 name, place, text = self.names(batch["phrase"])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(name), batch["trigger"].take(pa.array(text)), batch["doc_id"].take(pa.array(text)),
+                    [pa.array(name), *(batch[c].take(pa.array(text)) for c in ("trigger", *DOCUMENT)),
                      pa.array((batch["first"].to_numpy()[text] + place).astype(np.int32))],
-                    names=["name", "trigger", "doc_id", "first"])
+                    names=["name", "trigger", *DOCUMENT, "first"])
 
     def compared(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Repeated spans among phrases that come sorted by trigger."""
@@ -227,19 +228,27 @@ class Repeats:
         # Each different phrase is read once, however often the corpus holds it.
         coded = rows["phrase"].dictionary_encode()
         phrase = coded.indices.to_numpy()
+        trigger, owner, version, begin = (rows[c].to_numpy() for c in ("trigger", *DOCUMENT, "first"))
+        if self.spare_first:
+            order = np.lexsort((begin, version, owner, trigger))
+            phrase, trigger, owner, version, begin = (x[order] for x in (phrase, trigger, owner, version, begin))
         name, place, text = self.names(coded.dictionary)
         counts = np.bincount(text, minlength=len(coded.dictionary))
         begins = np.cumsum(counts) - counts
         many = counts[phrase]
         row = np.repeat(np.arange(len(phrase)), many)
         window = np.arange(len(row)) + (begins[phrase] - np.cumsum(many) + many)[row]
-        doc, first = rows["doc_id"].to_numpy()[row], rows["first"].to_numpy()[row].astype(np.int64) + place[window]
-        key = mixed(name[window].view(np.uint64) * MIX + rows["trigger"].to_numpy()[row].view(np.uint64))
-        order = np.lexsort((first, doc, key)) if self.spare_first else np.argsort(key, kind="stable")
-        same = key[order][1:] == key[order][:-1]
+        name, first = name[window], begin[row].astype(np.int64) + place[window]
+        # Rows come by trigger, and a stable sort keeps them so: windows equal in name and trigger become neighbours.
+        order = np.argsort(name, kind="stable")
+        same = (name[order][1:] == name[order][:-1]) & (trigger[row[order]][1:] == trigger[row[order]][:-1])
         out = np.zeros(len(row), bool)
         if self.spare_first:
-            out[order[1:]] = same
+            heads = np.maximum.accumulate(np.where(np.append(True, ~same), np.arange(len(order)), 0))[1:][same]
+            later, head = order[1:][same], order[heads]
+            # A row that repeats its document holds the first window too, which is no repeat of itself.
+            out[later] = ((first[later] != first[head]) | (owner[row[later]] != owner[row[head]])
+                          | (version[row[later]] != version[row[head]]))
         else:
             out[order[1:]] = same
             out[order[:-1]] |= same
@@ -247,37 +256,41 @@ class Repeats:
         new = np.flatnonzero(np.append(True, (np.diff(out) != 1) | (np.diff(row[out]) != 0))) if len(out) else out
         last = np.append(new[1:], len(out))[:len(new)] - 1
         return pa.RecordBatch.from_arrays(
-            [pa.array(doc[out[new]]), pa.array(first[out[new]].astype(np.int32)),
-             pa.array((first[out[last]] + self.length).astype(np.int32))], names=["doc_id", "first", "past"])
+            [pa.array(owner[row[out[new]]]), pa.array(version[row[out[new]]]), pa.array(first[out[new]].astype(np.int32)),
+             pa.array((first[out[last]] + self.length).astype(np.int32))], names=[*DOCUMENT, "first", "past"])
 
     def spread(self, windows: DataFrame) -> DataFrame:
         """Repeated spans of windows of very common triggers, by built-in aggregation that combines before it shuffles."""
         groups = (windows.groupBy("name", "trigger")
-                  .agg(F.min(F.struct("doc_id", "first")).alias("start"), F.count(F.lit(1)).alias("n"))
+                  .agg(F.min(F.struct(*DOCUMENT, "first")).alias("start"), F.count(F.lit(1)).alias("n"))
                   .where("n > 1"))
         found = windows.join(groups, ["name", "trigger"])
         if self.spare_first:
-            found = found.where(F.struct("doc_id", "first") != F.col("start"))
-        return found.select("doc_id", "first", (F.col("first") + self.length).alias("past"))
+            found = found.where(F.struct(*DOCUMENT, "first") != F.col("start"))
+        return found.select(*DOCUMENT, "first", (F.col("first") + self.length).alias("past"))
 
     def spans(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, spans``: the units to remove of each document that has any; spans may overlap.
+        """``doc_id, text, spans``: each row with the units to remove of it; spans may overlap.
 
-        ``docs`` has ``doc_id`` and ``text``, the latter as bytes that are never null.
+        ``docs`` has ``doc_id`` and ``text``, the latter as bytes that are never null. Rows that are equal in both are
+        one document. Different texts under one ``doc_id`` are documents of their own, in an order that depends on the texts alone.
         """
+        docs = docs.select("doc_id", "text", F.col("doc_id").alias("owner"), F.xxhash64("text").alias("version"))
         runs = docs.mapInArrow(self.runs, RUNS)
         counts = staged(runs.groupBy("trigger").agg(F.sum("places").alias("n")).where("n > 1"), "repeated-triggers")
+        # Sets, as rows that repeat a document bring the same runs and spans again.
         lists = staged(
-            runs.join(counts, "trigger").groupBy("doc_id")
-            .agg(F.collect_list(F.struct("trigger", "first", "last", (F.col("n") > self.most_runs).alias("common"))).alias("runs")),
+            runs.join(counts, "trigger").groupBy(*DOCUMENT)
+            .agg(F.collect_set(F.struct("trigger", "first", "last", (F.col("n") > self.most_runs).alias("common"))).alias("runs")),
             "repeated-runs")
-        # A left join, as the caller's join with the spans is: Spark then shuffles the texts once for both.
-        listed = docs.join(lists, "doc_id", "left")
+        # A left join, as the last one is: Spark then shuffles the texts once for both.
+        listed = docs.join(lists, DOCUMENT, "left")
         found = (listed.mapInArrow(self.phrases, PHRASES).repartition("trigger").sortWithinPartitions("trigger")
                  .mapInArrow(self.compared, SPANS))
         if not counts.where(F.col("n") > self.most_runs).isEmpty():
             found = found.unionByName(self.spread(listed.mapInArrow(self.windows, WINDOWS)))
-        return found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "past")).alias("spans"))
+        spans = found.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("first", "past")).alias("spans"))
+        return docs.join(spans, DOCUMENT, "left").select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def covered(spans: list[dict], size: int) -> np.ndarray:

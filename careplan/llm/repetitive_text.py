@@ -31,7 +31,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, trigger: int = 1
     ``kept`` has the remaining bytes, which may cut a character.
     """
     texts = docs.select(docs["doc_id"].alias("doc_id"), F.coalesce(docs["text"], F.lit("")).cast("binary").alias("text"))
-    spans = Repeats(as_bytes, length, trigger, spare_first=False, most_runs=most_phrases).spans(texts)
+    found = Repeats(as_bytes, length, trigger, spare_first=False, most_runs=most_phrases).spans(texts)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,4 +48,4 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, trigger: int = 1
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns],
                                                  names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(spans, "doc_id", "left").mapInArrow(clean, CLEANED)
+    return found.mapInArrow(clean, CLEANED)

@@ -25,13 +25,14 @@ def remove_later_passages(docs: DataFrame, words: int = 20, prefix: int = 6, mos
     ``most_suffixes`` share one, the prefix is lengthened to all ``words``. In each group's subtree the
     nodes at depth ``words`` with several leaves are the repeats, and all leaves but the first go.
 
-    A null or empty text has no words. Rows that repeat a ``doc_id`` are one document, and all get its result.
+    A null or empty text has no words. Rows that repeat a ``doc_id`` and its text are one document, and all get its
+    result. Different texts under one ``doc_id`` are documents of their own that follow each other.
     An empty table gives an empty result; columns other than ``doc_id`` and ``text`` are ignored.
 
     Returns ``doc_id, n_words, n_removed, kept``; ``kept`` has the words that stay, joined by one space.
     """
     texts = docs.select(docs["doc_id"].alias("doc_id"), F.coalesce(docs["text"], F.lit("")).cast("binary").alias("text"))
-    spans = Repeats(as_words, words, prefix, spare_first=True, most_runs=most_suffixes).spans(texts)
+    found = Repeats(as_words, words, prefix, spare_first=True, most_runs=most_suffixes).spans(texts)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,4 +48,4 @@ def remove_later_passages(docs: DataFrame, words: int = 20, prefix: int = 6, mos
                     [pa.array(ids, pa.int64()), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
                      pa.array(kept, pa.binary()).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return texts.join(spans, "doc_id", "left").mapInArrow(clean, CLEANED)
+    return found.mapInArrow(clean, CLEANED)

@@ -65,6 +65,24 @@ def test_bytes_of_repeated_strings_go(spark, most):
     assert {r["doc_id"]: (*tuple(r)[1:4], bytes(r["kept"])) for r in rows} == repeated_strings(texts, 200)
 
 
+@pytest.mark.parametrize("most", [20_000, 2])
+def test_rows_that_repeat_a_document_keep_what_it_keeps(spark, most):
+    texts = made_up_texts()
+    docs = documents(spark, texts)
+    rows = remove_later_passages(docs.unionByName(docs), most_suffixes=most).collect()
+    assert Counter(map(tuple, rows)) == {(i, *r): 2 for i, r in later_passages(texts, 20).items()}
+
+
+@pytest.mark.parametrize("most", [20_000, 1])
+def test_different_texts_under_one_id_are_read_apart(spark, most):
+    long, short = " ".join(prose(1, 60)), " ".join(prose(2, 30))
+    docs = spark.createDataFrame([(1, f"{long} {long}"), (1, short), (2, long)], "doc_id long, text string")
+    rows = remove_later_passages(docs, most_suffixes=most).collect()
+    assert {tuple(r) for r in rows} == {(1, 120, 60, long), (1, 30, 0, short), (2, 60, 60, "")}
+    rows = remove_repeated_strings(docs, most_phrases=most).collect()
+    assert {(r["doc_id"], bytes(r["kept"]).decode()) for r in rows} == {(1, " "), (1, short), (2, "")}
+
+
 def test_small_chunks_never_part_a_group(spark):
     texts = made_up_texts()
     docs = documents(spark, texts).selectExpr("doc_id", "cast(coalesce(text, '') as binary) text")
