@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from careplan.llm.staging import staged
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
+LAST = (1 << 63) - 1
 DOCUMENT = ["owner", "version"]  # the document's number and a hash of its text, which tells texts under one number apart
 RUNS = "trigger long, owner long, version long, first int, last int, places int"
 PHRASES = "trigger long, owner long, version long, first int, phrase binary"
@@ -274,8 +275,10 @@ class Repeats:
 
         ``docs`` has ``doc_id`` and ``text``, the latter as bytes that are never null. Rows that are equal in both are
         one document. Different texts under one ``doc_id`` are documents of their own, in an order that depends on the texts alone.
+        So are texts without a ``doc_id``, which come last.
         """
-        docs = docs.select("doc_id", "text", F.col("doc_id").alias("owner"), F.xxhash64("text").alias("version"))
+        docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(LAST)).alias("owner"),
+                           F.xxhash64("text", F.isnull("doc_id")).alias("version"))
         runs = docs.mapInArrow(self.runs, RUNS)
         counts = staged(runs.groupBy("trigger").agg(F.sum("places").alias("n")).where("n > 1"), "repeated-triggers")
         # Sets, as rows that repeat a document bring the same runs and spans again.

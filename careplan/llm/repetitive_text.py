@@ -24,8 +24,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, trigger: int = 1
     each different phrase once; its strings are put in order to depth ``length``, and the parse, which knows
     where each phrase occurs, turns equal neighbours into places in the corpus.
 
-    A null text counts as empty. Rows that repeat a ``doc_id`` count as copies of each other. An empty table gives
-    an empty result; columns other than ``doc_id`` and ``text`` are ignored.
+    A null text counts as empty. Rows that repeat a ``doc_id``, or have none, are texts like all others, so that rows with
+    the same text are copies of each other. An empty table gives an empty result; columns other than ``doc_id`` and
+    ``text`` are ignored.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept``: ``n_spans`` counts maximal removed runs, and
     ``kept`` has the remaining bytes, which may cut a character.

@@ -26,7 +26,8 @@ def remove_later_passages(docs: DataFrame, words: int = 20, prefix: int = 6, mos
     nodes at depth ``words`` with several leaves are the repeats, and all leaves but the first go.
 
     A null or empty text has no words. Rows that repeat a ``doc_id`` and its text are one document, and all get its
-    result. Different texts under one ``doc_id`` are documents of their own that follow each other.
+    result. Different texts under one ``doc_id`` are documents of their own that follow each other;
+    so are texts without a ``doc_id``, which come after all others.
     An empty table gives an empty result; columns other than ``doc_id`` and ``text`` are ignored.
 
     Returns ``doc_id, n_words, n_removed, kept``; ``kept`` has the words that stay, joined by one space.

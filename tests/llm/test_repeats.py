@@ -83,6 +83,16 @@ def test_different_texts_under_one_id_are_read_apart(spark, most):
     assert {(r["doc_id"], bytes(r["kept"]).decode()) for r in rows} == {(1, " "), (1, short), (2, "")}
 
 
+@pytest.mark.parametrize("most", [20_000, 1])
+def test_texts_without_an_id_come_last(spark, most):
+    shared, own, other = (" ".join(prose(i, 40)) for i in range(3))
+    docs = spark.createDataFrame([(None, f"{shared} {own}"), (None, other), (5, shared), (None, None)], "doc_id long, text string").coalesce(1)
+    rows = remove_later_passages(docs, most_suffixes=most).collect()
+    assert {tuple(r) for r in rows} == {(None, 80, 40, own), (None, 40, 0, other), (5, 40, 0, shared), (None, 0, 0, "")}
+    rows = remove_repeated_strings(docs, most_phrases=most).collect()
+    assert {(r["doc_id"], bytes(r["kept"]).decode()) for r in rows} == {(None, f" {own}"), (None, other), (5, ""), (None, "")}
+
+
 def test_small_chunks_never_part_a_group(spark):
     texts = made_up_texts()
     docs = documents(spark, texts).selectExpr("doc_id", "cast(coalesce(text, '') as binary) text")
