@@ -16,7 +16,8 @@ from careplan.llm.staging import staged
 GRAMS = 1 << 16  # hash values that letter trigrams share
 STRETCH = 1 << 20
 NOT_TEXT = r"(?is)<!--.*?-->|<(script|style|nav|header|footer|aside|noscript)\b.*?</\1\s*>|<[^>]*>"
-MAIN_PART = r"(?is)<(article|main)\b[^>]*>(.*)</\1\s*>"
+MAIN_PARTS = [rf"(?is)<{tag}\b[^>]*>(.*)</{tag}\s*>" for tag in ("main", "article")]  # the first that a page has counts
+REST_WEIGHT = 0.25  # of the text around a page's main part
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -54,25 +55,33 @@ def learn_grams(samples: DataFrame) -> tuple[list[str], np.ndarray]:
 
 
 def text_evidence(pages: DataFrame, logs: np.ndarray, most_grams: int) -> DataFrame:
-    """Replace ``text`` by ``seen``, the log likelihood of the whole text in each language.
+    """Replace ``text`` and ``main``, a part of it, by ``seen``, the log likelihood of the whole text in each language.
 
     Neighbouring trigrams depend on each other, so that their sum would silence all other
     evidence. A text therefore weighs as much as ``most_grams`` average trigrams of its own, or fewer if it is shorter.
+    The main part and the rest are weighed each for itself, the rest by ``REST_WEIGHT`` if the main part has letters.
     """
     shared = pages.sparkSession.sparkContext.broadcast(logs)
 
+    def weighed(counts: np.ndarray) -> np.ndarray:
+        grams = np.flatnonzero(counts)
+        total = counts.sum()
+        return (shared.value[:, grams] @ counts[grams]) * (min(total, most_grams) / max(total, 1))
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = []
-            for text in batch["text"]:
+            for text, main in zip(batch["text"], batch["main"]):
                 counts = gram_counts(text.as_py())
-                grams = np.flatnonzero(counts)
-                total = counts.sum()
-                seen.append((shared.value[:, grams] @ counts[grams]) * (min(total, most_grams) / max(total, 1)))
-            kept = [name for name in batch.schema.names if name != "text"]
+                marked = gram_counts(main.as_py()) if len(main.as_py()) else None
+                if marked is None or not marked.any():
+                    seen.append(weighed(counts))
+                else:
+                    seen.append(weighed(marked) + REST_WEIGHT * weighed(np.maximum(counts - marked, 0)))
+            kept = [name for name in batch.schema.names if name not in ("text", "main")]
             yield pa.RecordBatch.from_arrays([*[batch[name] for name in kept], pa.array(seen, pa.list_(pa.float64()))], names=[*kept, "seen"])
 
-    kept = pages.drop("text")
+    kept = pages.drop("text", "main")
     return pages.mapInArrow(score, ", ".join(f"{name} {kind}" for name, kind in kept.dtypes) + ", seen array<double>")
 
 
@@ -125,7 +134,7 @@ def identify_languages(pages: DataFrame, samples: DataFrame, most_grams: int = 6
     """Tell each page's language by Bayes' rule from its text, markup, address and host.
 
     * text: trigrams of letters, learnt from all ``samples`` (``text, lang``);
-      of a page that marks its main part (``article`` or ``main``) only that part is read, of others all but navigation, scripts and the like;
+      all but navigation, scripts and the like is read, and where a page marks its main part (``main``, or else ``article``), the rest weighs less;
     * markup: the language that the ``html`` element declares;
     * address: the suffix of the host name;
     * host: the languages of the host's other pages, smoothed towards those of its domain (the
@@ -146,9 +155,10 @@ def identify_languages(pages: DataFrame, samples: DataFrame, most_grams: int = 6
         return F.nullif(F.lower(F.regexp_extract(column, pattern, 1)), F.lit(""))
 
     host = code(url, r"^(?:[a-z][a-z0-9+.\-]*:)?//(?:[^/?#@]*@)?([^/?#:@]+)")
+    main = F.coalesce(*[F.nullif(F.regexp_extract(page, part, 1), F.lit("")) for part in MAIN_PARTS], F.lit(""))
     rows = pages.select(pages["page_id"].alias("page_id"), host.alias("host"), code(host, r"\.([a-z]{2,3})\.?$").alias("suffix"),
                         code(page, r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]{2,3})(?![a-z])").alias("declared_lang"),
-                        F.regexp_replace(F.coalesce(F.nullif(F.regexp_extract(page, MAIN_PART, 2), F.lit("")), page), NOT_TEXT, " ").alias("text"))
+                        F.regexp_replace(page, NOT_TEXT, " ").alias("text"), F.regexp_replace(main, NOT_TEXT, " ").alias("main"))
     if not n:
         none = F.lit(None).cast("string")
         return rows.select("page_id", none.alias("lang"), none.cast("double").alias("probability"), none.alias("text_lang"), "declared_lang")

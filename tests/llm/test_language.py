@@ -48,12 +48,19 @@ def test_every_kind_of_evidence_counts(spark):
     assert [r["text_lang"] for r in rows[61:65]] == [None] * 4
 
 
-def test_only_the_marked_main_part_is_read(spark):
+def test_the_marked_main_part_outweighs_the_rest(spark):
     body = f"<div>{words('fr', 1)}</div><article class='x'><h1>{words('de', 1, 3)}</h1></article><article>{words('de', 2, 3)}</article>"
     row, = judged(spark, [(None, body)])
     assert row["lang"] == row["text_lang"] == "de"
 
 
+def test_a_marked_part_does_not_silence_the_page(spark):
+    french = f"<div>{words('fr', 1)}</div>"
+    rows = judged(spark, [(None, f"{french}<article><img src='x.png'></article>"), (None, f"<article><h1>the</h1></article>{french}"),
+                          (None, f"<article>{words('en', 1, 8)}</article><main>{words('fr', 2)}</main>")])
+    assert [r["text_lang"] for r in rows] == ["fr"] * 3
+
+
 def test_a_page_does_not_support_itself_through_its_host(spark):
     alone, same = judged(spark, [("http://a.example/", page("xx", "the")), (None, page("xx", "the"))])
     assert abs(alone["probability"] - same["probability"]) < 0.05
