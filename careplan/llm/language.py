@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careplan.llm.staging import staged
+from careplan.session import broadcast_if_small
 
 GRAMS = 1 << 16  # hash values that letter trigrams share
 STRETCH = 1 << 20
@@ -101,20 +102,19 @@ def sums(column: str, size: int) -> Column:
 
 
 def with_sign(pages: DataFrame, sign: str, languages: list[str], trust: float, weight: float) -> DataFrame:
-    """Add to ``seen`` how likely each language's pages carry the page's ``sign``, a code of two or three letters.
+    """Add to ``seen`` how likely each language's pages carry the page's ``sign``, such as a language code or an address suffix.
 
     The likelihoods are counted over all pages, each page counting for each language as much as
     its text supports it. Before any page is counted, a language is taken to carry its own code with
     probability ``trust``, on ``weight`` imagined pages. A page without the sign keeps its ``seen``.
     """
     n = len(languages)
-    counted = pages.where(F.col(sign).isNotNull()).groupBy(sign).agg(sums("share", n).alias("counts"))
+    counted = staged(pages.where(F.col(sign).isNotNull()).groupBy(sign).agg(sums("share", n).alias("counts")), "sign-languages")
     total = counted.agg(sums("counts", n).alias("total")).first()["total"]
     likely = F.array(*[
         F.log((F.col("counts")[i] + weight * F.when(F.col(sign) == lang, trust).otherwise((1 - trust) / n)) / ((total[i] or 0.0) + weight))
         for i, lang in enumerate(languages)])
-    # at most 26**2 + 26**3 codes exist, so this side is small whatever the pages hold
-    found = F.broadcast(counted.select(F.col(sign).alias("code"), likely.alias("likely")))
+    found = broadcast_if_small(counted.select(F.col(sign).alias("code"), likely.alias("likely")))
     return (pages.join(found, F.col(sign) == F.col("code"), "left")
             .withColumn("seen", F.when(F.col("code").isNull(), F.col("seen")).otherwise(plus(F.col("seen"), F.col("likely"))))
             .drop("code", "likely"))
@@ -136,7 +136,7 @@ def identify_languages(pages: DataFrame, samples: DataFrame, most_grams: int = 6
     * text: trigrams of letters, learnt from all ``samples`` (``text, lang``);
       all but navigation, scripts and the like is read, and where a page marks its main part (``main``, or else ``article``), the rest weighs less;
     * markup: the language that the ``html`` element declares;
-    * address: the suffix of the host name;
+    * address: the suffix of the host name, its whole last label;
     * host: the languages of the host's other pages, smoothed towards those of its domain (the
       last two labels), and these towards all pages. ``host_weight`` is the number of pages that each prior counts for.
 
@@ -156,7 +156,7 @@ def identify_languages(pages: DataFrame, samples: DataFrame, most_grams: int = 6
 
     host = code(url, r"^(?:[a-z][a-z0-9+.\-]*:)?//(?:[^/?#@]*@)?([^/?#:@]+)")
     main = F.coalesce(*[F.nullif(F.regexp_extract(page, part, 1), F.lit("")) for part in MAIN_PARTS], F.lit(""))
-    rows = pages.select(pages["page_id"].alias("page_id"), host.alias("host"), code(host, r"\.([a-z]{2,3})\.?$").alias("suffix"),
+    rows = pages.select(pages["page_id"].alias("page_id"), host.alias("host"), code(host, r"\.([^.\d][^.]*)\.?$").alias("suffix"),
                         code(page, r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]{2,3})(?![a-z])").alias("declared_lang"),
                         F.regexp_replace(page, NOT_TEXT, " ").alias("text"), F.regexp_replace(main, NOT_TEXT, " ").alias("main"))
     if not n:

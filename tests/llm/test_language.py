@@ -61,6 +61,13 @@ def test_a_marked_part_does_not_silence_the_page(spark):
     assert [r["text_lang"] for r in rows] == ["fr"] * 3
 
 
+def test_long_address_suffixes_count(spark):
+    german = [(f"http://site{i}.{suffix}/", words("de", i)) for i in range(20) for suffix in ("wales", "xn--p1ai")]
+    french = [(None, words("fr", i)) for i in range(60)]
+    rows = judged(spark, [*german, *french, ("http://new.wales/", ""), ("http://new.xn--p1ai./", ""), (None, "")])
+    assert [r["lang"] for r in rows[-3:]] == ["de", "de", "fr"]
+
+
 def test_a_page_does_not_support_itself_through_its_host(spark):
     alone, same = judged(spark, [("http://a.example/", page("xx", "the")), (None, page("xx", "the"))])
     assert abs(alone["probability"] - same["probability"]) < 0.05
