@@ -21,8 +21,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, trigger: int = 1
 
     Each text is parsed into phrases at rolling-hash triggers of ``trigger`` bytes. A phrase runs on until
     every string that belongs to its trigger is complete, so none is cut between phrases. The dictionary holds
-    each different phrase once; its strings are put in order to depth ``length``, and the parse, which knows
-    where each phrase occurs, turns equal neighbours into places in the corpus.
+    each different phrase once; its strings are hashed, and the parse, which knows where each phrase occurs, turns
+    equal hashes into places in the corpus.
 
     A null text counts as empty. Rows that repeat a ``doc_id``, or have none, are texts like all others, so that rows with
     the same text are copies of each other. An empty table gives an empty result; columns other than ``doc_id`` and

@@ -20,10 +20,9 @@ def remove_later_passages(docs: DataFrame, words: int = 20, prefix: int = 6, mos
     Earlier means in a document with a smaller ``doc_id``, or before in the same one. All are judged on the
     input. Words are split at ASCII white space and compared as they are.
 
-    Suffixes that can share a deep node of the corpus's suffix tree are gathered by a prefix of ``prefix`` words
-    at their trigger (see ``repeats``), which gives groups that fit in memory; where more than
-    ``most_suffixes`` share one, the prefix is lengthened to all ``words``. In each group's subtree the
-    nodes at depth ``words`` with several leaves are the repeats, and all leaves but the first go.
+    Passages are gathered by their trigger, ``prefix`` words inside them (see ``repeats``), which gives groups that
+    fit in memory; where more than ``most_suffixes`` runs share one, they are gathered by all ``words``. Passages
+    with equal hashes are the repeats, and all but the first go.
 
     A null or empty text has no words. Rows that repeat a ``doc_id`` and its text are one document, and all get its
     result. Different texts under one ``doc_id`` are documents of their own that follow each other;
