@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careplan.llm import (exact_dedup, language, mixing, neighbours, packing, quality, repetitive_text,
+from careplan.llm import (exact_dedup, language, mixing, neighbours, packing, periodic_runs, quality, repetitive_text,
                           shingle_join, substring_dedup, warc)
 
 
@@ -85,3 +85,16 @@ def repeated_strings_removed(spark: SparkSession, base: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, base: str) -> DataFrame:
     """Each document's class of near copies: shingles of five words, a similarity of 0.8 or more."""
     return shingle_join.ShingleJoin().classes(table(spark, base, "documents"))
+
+
+def runs_collapsed(docs: DataFrame) -> DataFrame:
+    """Each document's runs, the longest of them, and what is left once each run keeps its first period only."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_sort("runs", lambda a, b: F.when(a["length"] != b["length"], b["length"] - a["length"])
+                           .when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"]).cast("int"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("run", F.get(longest, F.lit(0))).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "run.start", "run.length", "run.period",
+        F.expr("1000 * run.length div run.period").alias("exponent_milli"),
+        F.sha2(F.encode(F.array_join(lines, ""), "UTF-8"), 256).alias("runs_sha256"),
+        F.sha2(F.encode("collapsed", "UTF-8"), 256).alias("collapsed_sha256"))
