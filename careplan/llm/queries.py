@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careplan.llm import (exact_dedup, language, mixing, neighbours, packing, periodic_runs, quality, repetitive_text,
+from careplan.llm import (exact_dedup, inner_products, language, mixing, neighbours, packing, periodic_runs, quality, repetitive_text,
                           shingle_join, substring_dedup, warc)
 
 
@@ -65,6 +65,12 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
 
 
+def best_inner_products(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty vectors with the greatest inner products with every twentieth vector."""
+    vectors = table(spark, base, "embeddings")
+    return inner_products.best_matches(vectors, vectors.where("vec_id % 20 = 0"))
+
+
 def exact_copies(spark: SparkSession, base: str) -> DataFrame:
     """For each document the copy that stays of its text."""
     return exact_dedup.find_copies(table(spark, base, "documents")).withColumnRenamed("digest", "text_sha256")
