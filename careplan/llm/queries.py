@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careplan.llm import (exact_dedup, inner_products, language, mixing, neighbours, packing, periodic_runs, quality, repetitive_text,
+from careplan.llm import (conversations, exact_dedup, inner_products, language, mixing, neighbours, packing, periodic_runs, quality, repetitive_text,
                           shingle_join, substring_dedup, warc)
 
 
@@ -104,3 +107,33 @@ def runs_collapsed(docs: DataFrame) -> DataFrame:
         F.expr("1000 * run.length div run.period").alias("exponent_milli"),
         F.sha2(F.encode(F.array_join(lines, ""), "UTF-8"), 256).alias("runs_sha256"),
         F.sha2(F.encode("collapsed", "UTF-8"), 256).alias("collapsed_sha256"))
+
+
+def line_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each conversation's lines, joined by line feeds; its lines come together and in order, and aren't held."""
+    def row(conversation, digest):
+        return pa.RecordBatch.from_pydict({"conv_id": pa.array([conversation], pa.int64()), "repaired_sha256": [digest.hexdigest()]})
+
+    now, digest = None, None
+    for batch in batches:
+        for conversation, line in zip(batch["conv_id"].to_pylist(), batch["line"].to_pylist()):
+            if digest is None or conversation != now:
+                if digest is not None:
+                    yield row(now, digest)
+                now, digest = conversation, sha256(line.encode())
+            else:
+                digest.update(b"\n" + line.encode())
+    if digest is not None:
+        yield row(now, digest)
+
+
+def repaired_conversations(rows: DataFrame, conversation_ids: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and the repaired text's digest of each listed conversation, also of those without rows."""
+    found, left = conversations.repair_conversations(rows)
+    lines = (left.repartition("conv_id").sortWithinPartitions("conv_id", "place", "part")
+             .select("conv_id", F.concat("role", F.lit(":"), "text").alias("line")))
+    digests = lines.mapInArrow(line_digests, "conv_id long, repaired_sha256 string")
+    whole = conversation_ids.select("conv_id").distinct().join(found, "conv_id", "left").join(digests, "conv_id", "left")
+    numbers = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return whole.select("conv_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in numbers], F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("repaired_sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256"))
