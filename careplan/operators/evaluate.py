@@ -8,7 +8,11 @@ numbered, and turned into ordinary Catalyst expressions:
   and explodes it into ``(member, rule number)`` hits: a narrow scan with no shuffle,
   whose hits then meet the broadcast rule catalog;
 * against stored per-member rules, each rule row joins its own member's row once and
-  evaluates only its own expression through a ``CASE`` on the rule number.
+  evaluates only its own expression through a ``CASE`` on the rule number. Many texts are
+  evaluated in groups: the joined rows are written by group, and each group's ``CASE``
+  reads its own rows only, so the time per rule doesn't grow with the number of texts;
+* counting matches over all members needs only the distinct values of the columns that
+  the rules name, each with its number of members.
 
 String columns of the profile are cast to the ``UTF8_LCASE`` collation inside the
 evaluation only, so comparisons in rules ignore letter case (accents and spaces still
@@ -21,8 +25,10 @@ functions registered by name with ``spark.udf.register`` or ``CREATE TEMPORARY F
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +36,8 @@ from pyspark.sql import types as T
 
 from careplan import schemas
 from careplan.functions import rule_text
-from careplan.session import ansi_off, broadcast_if_small, quiet_analysis_errors
+from careplan.session import (
+    BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, ansi_off, broadcast_if_small, fresh_dir, quiet_analysis_errors, stored)
 
 # Reserved names for columns the evaluation carries next to the profile columns.
 KEY_PREFIX = "__cp_key_"
@@ -38,25 +45,33 @@ FOUND = "__cp_found"
 EXPR_NO = "__cp_expr_no"
 RULE = "__cp_rule_"
 VALID = "__cp_valid"
+GROUP = "__cp_group"
+MEMBERS = "__cp_members"
+MATCHED = "__cp_matched"
 VERDICT = "verdict"
 
 CHUNK_SIZE = 50
+# Texts in one ``CASE``: more don't fit in generated code.
+GROUP_SIZE = 200
 ANALYSE_BATCH = 200
+GROUPS_AT_ONCE = 8
 
 REASON_EMPTY = "empty"
 REASON_OPERATOR = "operator"
 REASON_INVALID = "invalid"
 
 
+def collated(profiles: DataFrame, columns: list[str]) -> list[str]:
+    """SQL of ``columns``, strings collated case-insensitively."""
+    types = {f.name: f.dataType for f in profiles.schema.fields}
+    return [f"CAST(`{c}` AS STRING COLLATE UTF8_LCASE) AS `{c}`" if isinstance(types[c], T.StringType) else f"`{c}`"
+            for c in columns]
+
+
 def evaluation_frame(profiles: DataFrame, keys: list[str]) -> DataFrame:
     """Profiles with string columns collated case-insensitively and raw keys kept aside."""
-    exprs = [f"`{k}` AS `{KEY_PREFIX + k}`" for k in keys]
-    for f in profiles.schema.fields:
-        if isinstance(f.dataType, T.StringType):
-            exprs.append(f"CAST(`{f.name}` AS STRING COLLATE UTF8_LCASE) AS `{f.name}`")
-        else:
-            exprs.append(f"`{f.name}`")
-    return profiles.selectExpr(*exprs, f"true AS `{FOUND}`")
+    return profiles.selectExpr(*[f"`{k}` AS `{KEY_PREFIX + k}`" for k in keys], *collated(profiles, profiles.columns),
+                               f"true AS `{FOUND}`")
 
 
 @dataclass
@@ -73,15 +88,6 @@ class RuleSet:
     def valid_texts(self) -> list[str]:
         return sorted(self.numbers, key=self.numbers.get)
 
-    def number_column(self, text_col: Column) -> Column:
-        """Rule number of a text column; NULL for NULL or invalid texts."""
-        if not self.numbers:
-            return F.lit(None).cast("int")
-        pairs = []
-        for text, no in self.numbers.items():
-            pairs += [F.lit(text), F.lit(no)]
-        return F.element_at(F.create_map(*pairs), text_col)
-
     def validity_column(self, text_col: Column) -> Column:
         """TRUE for NULL and valid texts, FALSE for invalid ones."""
         if not self.invalid:
@@ -89,12 +95,21 @@ class RuleSet:
         return text_col.isNull() | ~text_col.isin(list(self.invalid))
 
     def mapping_frame(self, spark: SparkSession) -> DataFrame:
-        """``(ruleExpression, rule number)`` for the valid texts, broadcast.
-
-        Its size is the number of distinct texts, already bounded by the cap.
-        """
-        schema = "ruleExpression string, " + EXPR_NO + " int"
-        return F.broadcast(spark.createDataFrame(list(self.numbers.items()), schema))
+        """``(ruleExpression, rule number)`` for the valid texts, to be broadcast unless they are very many."""
+        # An Arrow table becomes rows within the JVM: no Python worker has to start for it.
+        frame = spark.createDataFrame(pa.table({"ruleExpression": pa.array(list(self.numbers), pa.string()),
+                                                EXPR_NO: pa.array(list(self.numbers.values()), pa.int32())}))
+        small = len(self.numbers) <= BROADCAST_MAX_ROWS and sum(map(len, self.numbers)) * 4 <= BROADCAST_MAX_BYTES
+        return F.broadcast(frame) if small else frame
+
+    def numbered(self, rules: DataFrame) -> DataFrame:
+        """``rules`` with the number of their text; NULL for NULL or invalid texts."""
+        return rules.join(self.mapping_frame(rules.sparkSession), "ruleExpression", "left")
+
+    def named_columns(self, columns: list[str]) -> list[str]:
+        """Those of ``columns`` whose name occurs in a valid text: all that the rules read, perhaps more."""
+        texts = "\n".join(self.numbers).lower().replace("`", "")
+        return [c for c in columns if c.lower().replace("`", "") in texts]
 
     def invalid_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(t, r, m) for t, (r, m) in self.invalid.items()]
@@ -217,17 +232,26 @@ def _dispatch(ruleset: RuleSet, texts: list[str]) -> Column:
     return F.expr(f"CASE `{EXPR_NO}` {branches} ELSE false END")
 
 
+def distinct_profiles(profiles: DataFrame, ruleset: RuleSet) -> DataFrame:
+    """The distinct values of the columns that the rules name, with the number of profile rows that hold them.
+
+    Written once, as every chunk of rules reads it. Profiles are read once, however many the rules are.
+    """
+    named = [F.col(f"`{c}`") for c in ruleset.named_columns(profiles.columns)]
+    return stored(profiles.groupBy(*named).agg(F.count(F.lit(1)).alias(MEMBERS)), "distinct-profiles")
+
+
 def table_scope_matches(users: DataFrame, ruleset: RuleSet) -> set[int]:
     """Rule numbers whose text, appended after ``false and``, is TRUE on some member's row.
 
     This reproduces a rule appended to a per-member query without parentheses: in
-    ``false and A or B`` only the ``B`` part survives, for any member's row. One pass
-    over the members, aggregated to one boolean per rule.
+    ``false and A or B`` only the ``B`` part survives, for any member's row. Members are
+    read once, then their distinct values are aggregated to one boolean per rule.
     """
     texts = ruleset.valid_texts
     if not texts:
         return set()
-    frame = evaluation_frame(users, [])
+    frame = evaluation_frame(distinct_profiles(users, ruleset), [])
     spark = users.sparkSession
     found: set[int] = set()
     with ansi_off(spark):
@@ -250,36 +274,55 @@ def table_scope_matches(users: DataFrame, ruleset: RuleSet) -> set[int]:
 
 
 def judge_rules(rules: DataFrame, users: DataFrame, ruleset: RuleSet,
-                or_scope: str = "member") -> DataFrame:
+                or_scope: str = "member", group_size: int = GROUP_SIZE) -> DataFrame:
     """Every rule row with a ``verdict`` column: 'match', 'dismatch', or NULL when invalid.
 
     Each rule joins its own member's profile once (a shuffle on user_id, with only the
-    profile columns the rules name) and evaluates only its own expression. A FALSE or
-    NULL result, a NULL text or a missing member give 'dismatch'. With
+    profile columns the rules name) and evaluates only its own expression. With more than
+    ``group_size`` texts the joined rows are written by group of texts first; then each
+    group is read and evaluated alone, and the verdicts are read back.
+
+    A FALSE or NULL result, a NULL text or a missing member give 'dismatch'. With
     ``or_scope='table'`` a rule also matches when its text, appended after
     ``false and``, holds for any member (see :func:`table_scope_matches`). The rule's
     own columns come back unchanged, so callers update it without a second join.
     """
-    spark = rules.sparkSession
-    text = F.col("ruleExpression")
-    prefixed = rules.select(
+    if or_scope not in ("member", "table"):
+        raise ValueError("or_scope must be 'member' or 'table'")
+    every = sorted(table_scope_matches(users, ruleset)) if or_scope == "table" else []
+    texts = ruleset.valid_texts
+    numbered = ruleset.numbered(rules).select(
         *[F.col(f"`{c}`").alias(RULE + c) for c in rules.columns],
-        ruleset.validity_column(text).alias(VALID), ruleset.number_column(text).alias(EXPR_NO))
-    frame = evaluation_frame(users, ["user_id"])
-    joined = prefixed.join(frame, F.col(RULE + "user_id") == F.col(KEY_PREFIX + "user_id"), "left")
-    with ansi_off(spark):
-        own = _dispatch(ruleset, ruleset.valid_texts)
-        verdict = F.col(FOUND).isNotNull() & own
-        if or_scope == "table":
-            every = sorted(table_scope_matches(users, ruleset))
+        ruleset.validity_column(F.col("ruleExpression")).alias(VALID), EXPR_NO)
+    named = ruleset.named_columns(users.columns)
+    profiles = users.select(F.col("user_id").alias(KEY_PREFIX + "user_id"), F.lit(True).alias(FOUND), *[f"`{c}`" for c in named])
+    joined = numbered.join(profiles, F.col(RULE + "user_id") == F.col(KEY_PREFIX + "user_id"), "left")
+
+    def verdicts(rows: DataFrame, texts: list[str]) -> DataFrame:
+        """``rows`` judged by a ``CASE`` over ``texts``."""
+        rows = rows.selectExpr(*[f"`{c}`" for c in rows.columns if c not in named], *collated(rows, named))
+        with ansi_off(rows.sparkSession):
+            verdict = F.col(FOUND).isNotNull() & _dispatch(ruleset, texts)
             if every:
-                verdict = verdict | F.col(EXPR_NO).isin(every)
-        elif or_scope != "member":
-            raise ValueError("or_scope must be 'member' or 'table'")
-        label = F.when(verdict, F.lit(schemas.MATCH)).otherwise(F.lit(schemas.DISMATCH))
-        return joined.select(
-            *[F.col(RULE + c).alias(c) for c in rules.columns],
-            F.when(F.col(VALID), label).alias(VERDICT))
+                verdict = verdict | F.coalesce(F.col(EXPR_NO).isin(every), F.lit(False))
+            label = F.when(verdict, F.lit(schemas.MATCH)).otherwise(F.lit(schemas.DISMATCH))
+            return rows.select(*[F.col(RULE + c).alias(c) for c in rules.columns], F.when(F.col(VALID), label).alias(VERDICT))
+
+    if len(texts) <= group_size:
+        return verdicts(joined, texts)
+    groups = joined.withColumn(GROUP, F.coalesce(F.expr(f"`{EXPR_NO}` div {group_size}"), F.lit(-1)).cast("int"))
+    written = stored(groups.hint("rebalance", GROUP), "rules-by-text", GROUP)
+    folder = fresh_dir(rules.sparkSession, "verdicts")
+
+    def judge(group: int) -> None:
+        own = texts[group * group_size:(group + 1) * group_size] if group >= 0 else []
+        verdicts(written.where(F.col(GROUP) == group).drop(GROUP), own).write.parquet(f"{folder}/{group}")
+
+    # Jobs of their own, side by side: one plan of all groups would take ever longer to build.
+    with ansi_off(rules.sparkSession), ThreadPoolExecutor(GROUPS_AT_ONCE) as pool:
+        list(pool.map(judge, range(-1, -(-len(texts) // group_size))))
+    verdict = T.StructField(VERDICT, T.StringType())
+    return rules.sparkSession.read.schema(T.StructType([*rules.schema.fields, verdict])).parquet(f"{folder}/*")
 
 
 def evaluate_stored(rules: DataFrame, users: DataFrame, ruleset: RuleSet,
@@ -302,28 +345,31 @@ def invalid_report(rules: DataFrame, ruleset: RuleSet) -> DataFrame:
 
 
 def match_counts(profiles: DataFrame, ruleset: RuleSet) -> DataFrame:
-    """``(rule number, matches)`` over all profile rows: exploded hits, partially aggregated."""
-    h = hits(profiles, ruleset, keys=[])
-    return h.groupBy(EXPR_NO).agg(F.count(F.lit(1)).alias("matches"))
+    """``(rule number, matches)`` over all profile rows, from the distinct values that the rules name."""
+    h = hits(distinct_profiles(profiles, ruleset), ruleset, keys=[MEMBERS])
+    return h.groupBy(EXPR_NO).agg(F.sum(MEMBERS).alias("matches"))
+
+
+def with_matched(profiles: DataFrame, ruleset: RuleSet, keys: list[str]) -> DataFrame:
+    """``keys`` of every profile row and, as ``MATCHED``, the numbers of all rules that are TRUE for it."""
+    texts = ruleset.valid_texts
+    chunks = [hit_array_sql(ruleset, texts[i:i + CHUNK_SIZE]) for i in range(0, len(texts), CHUNK_SIZE)]
+    with ansi_off(profiles.sparkSession):
+        return evaluation_frame(profiles, keys).selectExpr(
+            *[f"`{KEY_PREFIX + k}` AS `{k}`" for k in keys],
+            f"concat({', '.join(chunks) or 'CAST(array() AS array<int>)'}) AS `{MATCHED}`")
 
 
 def evaluate_catalog(profiles: DataFrame, rules: DataFrame, ruleset: RuleSet) -> DataFrame:
     """Verdict of every profile row on every catalog rule with a valid or NULL text.
 
-    Every member meets the numbered rule catalog, which is broadcast if it is small, and
-    each pair evaluates only its own expression: members aren't shuffled.
+    Each member is evaluated once, which gives the numbers of all rules that match. Then it meets the
+    rule catalog, broadcast if it is small, and each pair only looks its number up: members aren't shuffled.
     Output: ``(user_id, guideline_id, riskType, status)``.
     """
-    spark = profiles.sparkSession
-    text = F.col("ruleExpression")
-    numbered = rules.where(ruleset.validity_column(text)).select(
-        F.col("guideline_id").alias("__cp_g"), F.col("riskType").alias("__cp_r"),
-        ruleset.number_column(text).alias(EXPR_NO))
-    frame = evaluation_frame(profiles, ["user_id"])
-    exploded = frame.crossJoin(broadcast_if_small(numbered))
-    with ansi_off(spark):
-        own = _dispatch(ruleset, ruleset.valid_texts)
-        return exploded.select(
-            F.col(KEY_PREFIX + "user_id").alias("user_id"), F.col("__cp_g").alias("guideline_id"),
-            F.col("__cp_r").alias("riskType"),
-            F.when(own, F.lit(schemas.MATCH)).otherwise(F.lit(schemas.DISMATCH)).alias("status"))
+    numbered = ruleset.numbered(rules.where(ruleset.validity_column(F.col("ruleExpression")))).select(
+        "guideline_id", "riskType", EXPR_NO)
+    pairs = with_matched(profiles, ruleset, ["user_id"]).crossJoin(broadcast_if_small(numbered))
+    matches = F.coalesce(F.array_contains(MATCHED, F.col(EXPR_NO)), F.lit(False))
+    return pairs.select("user_id", "guideline_id", "riskType",
+                        F.when(matches, F.lit(schemas.MATCH)).otherwise(F.lit(schemas.DISMATCH)).alias("status"))

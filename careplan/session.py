@@ -60,6 +60,13 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    """``df`` written to a new folder and read back, so that later steps read it instead of computing it again."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path, partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextlib.contextmanager
 def ansi_off(spark: SparkSession):
     """Build and analyse expressions with ANSI off, so x/0 is NULL as in the rule dialect.

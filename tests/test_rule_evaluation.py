@@ -153,3 +153,45 @@ def test_a_star_is_not_a_predicate_and_leaves_its_batch_intact(spark, people):
     assert sorted(ruleset.valid_texts) == ["age > 40", "sex = 'm'"]
     assert set(ruleset.invalid) == {"*", "age +", "weight"}
     assert ruleset.invalid["weight"][1].startswith("not a boolean predicate")
+
+
+def test_groups_of_texts_give_the_verdicts_of_one_group(spark, people):
+    texts = [f"age >= {a} {j} weight < {w}" for a in (0, 30, 50, 90) for j in ("and", "or") for w in (66, 71, 81)]
+    texts += ["sex = 'f'", "tags like '%SMOKER%'", "weight / height > 0", None, "age >"]
+    rows = [rule(f"{m}{i}", m, t) for m in ("a", "b", "c", "A", "zz") for i, t in enumerate(texts)]
+    rules = frame(spark, "user_rules", rows)
+    ruleset = evaluate.analyse(evaluate.evaluation_frame(people.limit(0), []), texts)
+
+    def judged(**options):
+        found = evaluate.judge_rules(rules, people, ruleset, **options)
+        assert found.columns == [*rules.columns, evaluate.VERDICT]
+        return {r["rule_id"]: (r["ruleExpression"], r["status"], r[evaluate.VERDICT]) for r in found.collect()}
+
+    one = judged()
+    assert len(one) == len(rows) and one["a0"][2] == "dismatch" and one["a1"][2] == "match" and one["a28"][2] is None
+    for size in (1, 7):
+        assert judged(group_size=size) == one
+    assert judged(or_scope="table", group_size=7) == judged(or_scope="table")
+
+
+def test_every_member_meets_every_catalog_rule(spark, people):
+    rules = spark.createDataFrame(
+        [("g1", "high", "sex = 'f'"), ("g1", "low", "age > 40"), ("g2", "high", None), ("g2", "low", "age >"), ("g3", "high", "age > 40")],
+        "guideline_id string, riskType string, ruleExpression string")
+    ruleset = evaluate.analyse(evaluate.evaluation_frame(people.limit(0), []), evaluate.distinct_texts(rules))
+    found = {tuple(r) for r in evaluate.evaluate_catalog(people, rules, ruleset).collect()}
+    expected = {(m, g, r): "dismatch" for m in "abcA" for g, r in (("g1", "high"), ("g1", "low"), ("g2", "high"), ("g3", "high"))}
+    expected |= {(m, g, r): "match" for m, g, r in (("a", "g1", "high"), ("a", "g1", "low"), ("a", "g3", "high"), ("A", "g1", "low"), ("A", "g3", "high"))}
+    assert found == {(*k, v) for k, v in expected.items()}
+    none = evaluate.analyse(evaluate.evaluation_frame(people.limit(0), []), [])
+    assert {r["status"] for r in evaluate.evaluate_catalog(people, rules.where("ruleExpression IS NULL"), none).collect()} == {"dismatch"}
+
+
+def test_match_counts_read_the_members_once(spark, people):
+    texts = ["age > 40", "age > 20 and sex = 'm'", "weight = 65", "1 = 1", "`Age` > 80"]
+    ruleset = evaluate.analyse(evaluate.evaluation_frame(people.limit(0), []), texts)
+    assert set(ruleset.named_columns(people.columns)) == {"age", "sex", "weight"}
+    many = people.union(people)
+    counts = {r[evaluate.EXPR_NO]: r["matches"] for r in evaluate.match_counts(many, ruleset).collect()}
+    assert {t: counts[n] for t, n in ruleset.numbers.items()} == {"age > 40": 4, "age > 20 and sex = 'm'": 4, "weight = 65": 4, "1 = 1": 8, "`Age` > 80": 2}
+    assert evaluate.distinct_profiles(many, ruleset).count() == 4
