@@ -237,9 +237,12 @@ def risk_periods(spark: SparkSession, base: str) -> DataFrame:
     return history.matched_periods(hits)
 
 
-def recommend_after_changes(spark: SparkSession, base: str, now=None) -> DataFrame:
-    """Apply the whole feed to the profiles, then recommend for every changed member."""
-    users = members.merge_profile_changes(_t(spark, base, "users"), _t(spark, base, "profile_changes"))
+def recommend_after_changes(spark: SparkSession, base: str, now=None, folder: str | None = None) -> DataFrame:
+    """Apply the whole feed to the profiles, then recommend for every changed member.
+
+    The merged members and the changes that can't apply are written to ``folder``, as by ``merge_profile_changes``.
+    """
+    users = merge_profile_changes(spark, base, folder)
     return recommend.recommend_checkups(users, _catalog(spark, base), now)
 
 

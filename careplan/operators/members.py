@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from careplan import schemas
 from careplan.operators import merge
-from careplan.session import now_lit
+from careplan.session import broadcast_if_small, now_lit
+
+# Changes of one account that one task may join with its member.
+EVENTS_PER_TASK = 100_000
 
 
 def stamp(users: DataFrame, members: DataFrame, now, stamp_column: str,
@@ -56,11 +59,28 @@ def latest_profile_changes(changes: DataFrame) -> DataFrame:
     return latest.select(*[F.col(f"c.{c}").alias(c) for c in cols])
 
 
+def with_members(changes: DataFrame, users: DataFrame, how: str, most: int = EVENTS_PER_TASK) -> DataFrame:
+    """``changes`` joined with ``users`` on the member's id, which the latter has as ``__owner``.
+
+    The events of an account with more than ``most`` of them are dealt to several tasks, each with a copy of the member's row.
+    Changes without a member are dealt out too.
+    """
+    busy = (changes.where(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("__busy")).agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > most).select("__busy", F.ceil(F.col("n") / most).cast("int").alias("__parts")))
+    busy = broadcast_if_small(busy)
+    parts = F.when(F.col("user_id").isNull(), 64).otherwise(F.coalesce("__parts", F.lit(1)))
+    dealt = changes.join(busy, F.col("user_id") == F.col("__busy"), "left").select(
+        *changes.columns, F.pmod(F.xxhash64("event_id"), parts).cast("int").alias("__part"))
+    copies = users.join(busy, F.col("__owner") == F.col("__busy"), "left").select(
+        *users.columns, F.explode(F.sequence(F.lit(0), F.coalesce("__parts", F.lit(1)) - 1)).alias("__copy"))
+    return dealt.join(copies, (F.col("user_id") == F.col("__owner")) & (F.col("__part") == F.col("__copy")), how).drop("__part", "__copy")
+
+
 def late_changes(changes: DataFrame, users: DataFrame) -> DataFrame:
     """Changes stamped at or before the member's last evaluation, which the cycle ignores."""
     c = dedupe_events(changes.where(valid_changes(changes)))
     u = users.select(F.col("user_id").alias("__owner"), "lastEvaluatedOn")
-    j = c.join(u, c["user_id"] == u["__owner"], "inner")
+    j = with_members(c, u, "inner")
     return j.where(F.col("lastModifiedOn") <= F.col("lastEvaluatedOn")).select(
         "event_id", "user_id", "lastModifiedOn", "received_at", "lastEvaluatedOn",
         F.expr("(unix_micros(received_at) - unix_micros(lastModifiedOn)) div 1000000").alias("delay_seconds"))
@@ -76,7 +96,7 @@ def split_changes(changes: DataFrame, users: DataFrame, cutoff: str = "lastModif
     """
     c = dedupe_events(changes)
     u = users.select(F.col("user_id").alias("__owner"), F.col(cutoff).alias("__cutoff"))
-    j = c.join(u, c["user_id"] == u["__owner"], "left")
+    j = with_members(c, u, "left")
     reason = (F.when(F.col("user_id").isNull(), F.lit("null_user"))
               .when(F.col("lastModifiedOn").isNull(), F.lit("null_timestamp"))
               .when(F.col("__owner").isNull(), F.lit("unknown_member"))
@@ -102,7 +122,7 @@ def latest_sent_values(changes: DataFrame) -> DataFrame:
     return changes.where(valid_changes(changes)).groupBy("user_id").agg(*aggs)
 
 
-def merge_profile_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_profile_changes(users: DataFrame, changes: DataFrame, judge_again: bool = False) -> DataFrame:
     """Apply the change feed: each sent field takes the newest applicable non-NULL value.
 
     A change applies when it is strictly newer than the member's current lastModifiedOn.
@@ -113,11 +133,17 @@ def merge_profile_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
     to the member table: one key-unique join, with no skew from busy members.
     lastModifiedOn becomes the newest applicable stamp. No member row is inserted;
     invalid and unknown-member changes find no row and change nothing.
+
+    With ``judge_again`` every member that a change applies to counts as changed since the last
+    evaluation, also if that came later than the change: lastEvaluatedOn goes back to the former lastModifiedOn.
     """
     latest = latest_sent_values(changes)
     current = F.col("lastModifiedOn")
     assignments = {"lastModifiedOn": F.when(merge.src("lastModifiedOn") > current,
                                             merge.src("lastModifiedOn")).otherwise(current)}
+    if judge_again:
+        assignments["lastEvaluatedOn"] = F.when(merge.src("lastModifiedOn") > current, F.least("lastEvaluatedOn", current)).otherwise(
+            F.col("lastEvaluatedOn"))
     for field in schemas.CHANGE_FIELDS:
         sent = merge.src(field)
         assignments[field] = F.when(sent["ts"] > current, sent["v"]).otherwise(F.col(field))

@@ -14,11 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careplan import schemas
 from careplan.operators import members
 from careplan.plans import cycle
-from careplan.session import absent_path
-from careplan.sources.tables import Catalog, State, conform
+from careplan.sources.tables import Catalog, State
 
 
 class DailyReplay:
@@ -30,11 +28,7 @@ class DailyReplay:
         return f"{self.root}/day={day.isoformat()}"
 
     def completed(self, day: dt.date) -> State | None:
-        with absent_path():
-            if not self.spark.read.schema("day date").json(f"{self.folder(day)}/_done").isEmpty():
-                return State(**{t: conform(self.spark.read.parquet(f"{self.folder(day)}/state/{t}"), t)
-                                for t in schemas.STATE_TABLES})
-        return None
+        return cycle.logged_versions(self.spark, self.folder(day))
 
     def run_day(self, state: State, catalog: Catalog, changes: DataFrame, day: dt.date) -> State:
         start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
@@ -43,11 +37,8 @@ class DailyReplay:
         users = members.merge_profile_changes(state.users, todays)
         now = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
         store = cycle.StateStore(self.spark, f"{self.folder(day)}/stages")
-        after = cycle.run_cycle(state.replace(users=users), catalog, now, store)
-        for t in schemas.STATE_TABLES:
-            getattr(after, t).write.mode("overwrite").parquet(f"{self.folder(day)}/state/{t}")
-        self.spark.createDataFrame([(day,)], "day date").write.mode("overwrite").json(
-            f"{self.folder(day)}/_done")
+        cycle.run_cycle(state.replace(users=users), catalog, now, store)
+        cycle.log_versions(self.spark, self.folder(day), day.toordinal(), store.newest(now))
         return self.completed(day)
 
 

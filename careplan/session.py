@@ -105,6 +105,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
+@contextlib.contextmanager
+def state_on_disk(spark: SparkSession):
+    """Streams started within keep their state in RocksDB, on the executors' disks, instead of in their memory.
+
+    A stream that goes on from a checkpoint keeps the kind of store with which the checkpoint began.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 @contextlib.contextmanager
 def quiet_analysis_errors():
     """Silence the error log PySpark writes for each expected analysis failure."""

@@ -93,9 +93,6 @@ class State:
         values.update(changes)
         return State(**values)
 
-    def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
-
 
 def read_catalog(spark: SparkSession, base: str) -> Catalog:
     return Catalog(**{n: read_table(spark, base, n) for n in schemas.CATALOG_TABLES})

@@ -79,3 +79,9 @@ def test_new_versions_are_written(spark, sf0001, tmp_path):
     assert bad.count() == jobs.quarantined_changes(spark, sf0001).count() > 0
     for job in (jobs.onboard_new_users, jobs.onboard_registered_users):
         assert all("/packages-" in f for f in job(spark, sf0001).inputFiles())
+
+
+def test_changes_that_cannot_apply_are_kept_beside_the_recommendations(spark, sf0001, tmp_path):
+    assert jobs.recommend_after_changes(spark, sf0001, folder=str(tmp_path)).count() > 0
+    reasons = {r[0] for r in spark.read.parquet(str(tmp_path / "quarantined_changes.parquet")).select("reason").distinct().collect()}
+    assert reasons and reasons <= {"null_user", "null_timestamp", "unknown_member"}

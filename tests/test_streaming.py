@@ -5,13 +5,16 @@ from __future__ import annotations
 import dataclasses
 import tempfile
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from careplan import schemas
 from careplan.operators import members
-from careplan.sources.tables import read_catalog, read_table
+from careplan.sources.tables import Catalog, State, read_catalog, read_table
 from careplan.streaming import feed
 from compare import _norm
+from rows import frame, member, ts
 
 
 def rows_of(df):
@@ -32,6 +35,9 @@ def test_changed_users_stream_equals_batch_and_drops_copies(spark, sf0001):
     expected = feed.accepted(members.dedupe_events(changes), users)
     assert rows_of(got) == rows_of(expected)
     assert got.count() == got.select("event_id").distinct().count()
+    # What was seen lies in RocksDB files, not in snapshots of a map in memory.
+    kept = [p.suffix for p in Path(f"{root}/ck/state").rglob("*") if p.is_file()]
+    assert ".zip" in kept and ".delta" not in kept
     bad = feed.read_output(spark, f"{root}/bad")
     assert bad.where(F.col("reason").isNull()).count() == 0
     # Running again over the same files adds nothing.
@@ -82,3 +88,47 @@ def test_recommendation_stream_restarts_with_sixty_more_rules(spark, sf0001):
     got = feed.read_output(spark, f"{root}/items")
     assert rows_of(got) == expected
     assert got.where("solution_id = 'added'").count() > 0
+
+
+def change(event_id, user_id, at, **values):
+    return {"event_id": event_id, "user_id": user_id, "lastModifiedOn": at and ts(at), "received_at": ts("2024-07-01"), **values}
+
+
+def test_a_change_older_than_the_last_cycle_is_judged(spark, tmp_path):
+    empty = {name: frame(spark, name, []) for name in ("user_rules", "stats", "packages", "checkup_items", "diseases", "frequencies", "exam_items")}
+    state = State(frame(spark, "users", [member("x", age=30), member("y", age=30)]),
+                  *[empty[n] for n in ("user_rules", "stats", "packages", "checkup_items")])
+    catalog = Catalog(
+        frame(spark, "guidelines", [{"examguideline_id": "g", "status": schemas.PUBLISHED, "highriskexpression": "age > 60"}]), empty["diseases"],
+        frame(spark, "solutions", [{"examsolution_id": "s", "examguideline_id": "g", "riskType": "high"}]), empty["frequencies"], empty["exam_items"])
+    runner = feed.CycleStream(spark, str(tmp_path), state, catalog)
+    runner.process(frame(spark, "profile_changes", [change(1, "y", "2024-06-01", age=40), change(2, "x", "2024-01-01", weight=70)]), 0)
+    assert runner.final().checkup_items.count() == 0
+    runner.process(frame(spark, "profile_changes", [change(3, "x", "2024-03-01", age=80)]), 1)
+    after = runner.final()
+    assert {(r["user_id"], r["solution_id"]) for r in after.checkup_items.collect()} == {("x", "s")}
+    assert {r["user_id"]: r["age"] for r in after.users.collect()} == {"x": 80, "y": 40}
+    # The tables stay where the stages wrote them.
+    assert not [p for p in tmp_path.rglob("*.parquet") if "stages" not in p.parts]
+    # No members at all: nothing to stamp, nothing fails.
+    nobody = feed.CycleStream(spark, str(tmp_path / "nobody"), state.replace(users=state.users.limit(0)), catalog)
+    nobody.process(frame(spark, "profile_changes", [change(1, "x", "2024-06-01", age=40)]), 0)
+    assert nobody.final().users.count() == 0
+
+
+def test_events_of_a_busy_account_are_dealt_to_several_tasks(spark):
+    rows = [change(i, "busy", "2024-05-01", age=i) for i in range(60)] + [change(100 + i, u, "2024-05-01", age=1) for i, u in enumerate(["x", "zz", None])]
+    changes = frame(spark, "profile_changes", rows)
+    owners = frame(spark, "users", [member("busy", weight=80), member("x", weight=50), member("idle")]).select(F.col("user_id").alias("__owner"), F.col("weight").alias("kilos"))
+    for how, more in (("inner", []), ("left", [(101, None), (102, None)])):
+        joined = members.with_members(changes, owners, how, most=10)
+        assert sorted((r["event_id"], r["kilos"]) for r in joined.collect()) == [(i, 80) for i in range(60)] + [(100, 50)] + more
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = (members.with_members(changes, owners, "inner", most=10).where("user_id = 'busy'")
+                 .groupBy(F.spark_partition_id()).count().collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) > 1
