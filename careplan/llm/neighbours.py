@@ -113,11 +113,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, factor: float =
     Both tables have ``vec_id`` and ``embedding``. Vectors that are null, empty, zero or hold a null
     or non-finite component take no part; only vectors of the query's own length are compared.
     Ties go to the smaller ``vec_id``. A query gets fewer rows if fewer candidates exist, and none if
-    there are none; empty tables give an empty result. Other columns are ignored.
+    there are none; empty tables give an empty result. Rows that share a ``vec_id`` are one query, by the least of their
+    vectors, and aren't matched with each other; as candidates each counts. Other columns are ignored.
 
     Returns ``query_id, rank, vec_id, score``.
     """
-    points, asked = usable(vectors), usable(queries).withColumnRenamed("vec_id", "query_id")
+    points = usable(vectors)
+    asked = usable(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
     shards = points.count() // shard_rows + 1
     blocks = asked.count() // block_rows + 1
 

@@ -245,7 +245,7 @@ def page_records(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
     return rows.join(first, "digest", "left").select(
         F.concat(uri, "page", F.lit(">")).alias("record_id"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"), "target_uri",
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
         F.concat(F.lit("sha256:"), "digest").alias("payload_digest"),
         F.when(revisit, F.concat(uri, F.col("first").cast("string"), F.lit(">"))).alias("refers_to"),
         "content_length", F.when(~revisit, F.col("payload")).alias("payload"))

@@ -49,3 +49,8 @@ def test_few_candidates(spark):
     two = spark.createDataFrame([(0, [1.0, 2.0]), (7, [1.0, 5.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in nearest(two, two).orderBy("query_id").collect()] == [(0, 1, 7, 3.0), (7, 1, 0, 3.0)]
     assert nearest(two.limit(0), two).count() == 0 == nearest(two, two.limit(0)).count()
+
+
+def test_a_repeated_row_is_one_query_and_two_candidates(spark):
+    rows = spark.createDataFrame([(0, [1.0, 2.0]), (0, [1.0, 2.0]), (7, [1.0, 5.0]), (8, [1.0, 9.0])], "vec_id long, embedding array<float>")
+    assert found(nearest(rows, rows)) == {0: [7, 8], 7: [0, 0, 8], 8: [7, 0, 0]}

@@ -1,11 +1,12 @@
 import gzip
 import hashlib
+from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import EqualTo
 
-from careplan.llm.warc import WarcReader, archive_pages, read_archives
+from careplan.llm.warc import WarcReader, archive_pages, page_records, read_archives
 
 PAGES = [(1, "http://a/", "x" * 99), (2, "http://b/", "x" * 99), (3, None, "é" * 50), (9, "http://c/\r\nx", "é" * 50), (5, "u", "é" * 50),
          (6, "u", None), (7, "u", ""), (8, "u", "<p>\r\n\r\n</p>" * 40_000), (None, "u", "é" * 50)]
@@ -54,3 +55,13 @@ def test_files_are_common_gzip_and_no_pages_make_no_records(spark, tmp_path):
     whole = b"".join(gzip.decompress(p.read_bytes()) for p in Path(tmp_path / "w").glob("*.warc.gz"))
     assert whole.count(b"WARC/1.1\r\n") == len(PAGES)
     assert archive_pages(pages(spark, []), str(tmp_path / "none")).count() == 0
+
+
+def test_dates_are_utc_in_any_session(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        date = page_records(spark.createDataFrame([(1, "http://a.example", "x")], "page_id long, url string, html string")).first()["date"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    made = datetime.strptime(date, "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=timezone.utc)
+    assert abs((datetime.now(timezone.utc) - made).total_seconds()) < 600
