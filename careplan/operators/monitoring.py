@@ -136,38 +136,42 @@ def guideline_match_rates(users: DataFrame, rules: DataFrame, ruleset: evaluate.
 def member_risk_summary(users: DataFrame, rules: DataFrame, ruleset: evaluate.RuleSet) -> DataFrame:
     """Per member: matched high and low rules and the sorted distinct guidelines flagging them.
 
-    Hits are aggregated per member (partial), then left-joined back to every member.
+    The catalog becomes one row: for each rule number the rules with that text. Each member looks its own matches
+    up there, so members and matches aren't shuffled.
     """
-    from careplan.plans.recommend import member_rule_hits
-    h = member_rule_hits(users, rules, ["user_id"], ruleset)
-    per = h.groupBy("user_id").agg(
-        F.count_if(F.col("riskType") == F.lit(schemas.HIGH)).cast("int").alias("high_matches"),
-        F.count_if(F.col("riskType") == F.lit(schemas.LOW)).cast("int").alias("low_matches"),
-        F.array_sort(F.collect_set("guideline_id")).alias("guideline_ids"))
-    j = users.select("user_id").join(per, "user_id", "left")
-    return j.select(
-        "user_id", F.coalesce("high_matches", F.lit(0)).alias("high_matches"),
-        F.coalesce("low_matches", F.lit(0)).alias("low_matches"),
-        F.coalesce("guideline_ids", F.array().cast("array<string>")).alias("guideline_ids"))
+    numbers = ruleset.mapping_frame(rules.sparkSession)
+    same_text = numbers.join(rules.select("ruleExpression", "guideline_id", "riskType"), "ruleExpression", "left").groupBy(evaluate.EXPR_NO).agg(
+        F.collect_list(F.struct("guideline_id", "riskType")).alias("rules"))
+    catalog = same_text.agg(F.array_sort(F.collect_list(F.struct(evaluate.EXPR_NO, "rules"))).alias("catalog"))
+    found = evaluate.with_matched(users, ruleset, ["user_id"]).crossJoin(broadcast_if_small(catalog)).select(
+        "user_id", F.flatten(F.transform(evaluate.MATCHED, lambda number: F.get(F.col("catalog.rules"), number))).alias("found"))
+
+    def matches(level: str):
+        return F.size(F.filter("found", lambda r: r["riskType"] == F.lit(level)))
+
+    return found.select(
+        "user_id", matches(schemas.HIGH).alias("high_matches"), matches(schemas.LOW).alias("low_matches"),
+        F.array_sort(F.array_distinct(F.array_compact("found.guideline_id"))).alias("guideline_ids"))
 
 
 def draft_guideline_preview(users: DataFrame, draft_rules: DataFrame, guidelines: DataFrame,
                             solutions: DataFrame, ruleset: evaluate.RuleSet) -> DataFrame:
-    """Per unpublished rule with a valid or NULL text: members it flags and items it would add."""
+    """Per unpublished rule with a valid or NULL text: members it flags and items it would add.
+
+    Each match meets its rule's solutions as one row, so that one pass over the members gives both counts.
+    """
     from careplan.plans.recommend import member_rule_hits
     h = member_rule_hits(users, draft_rules, ["user_id", "age"], ruleset)
-    members = h.groupBy("guideline_id", "riskType").agg(F.count(F.lit(1)).alias("members_matched"))
-    sol = solutions.select(F.col("examguideline_id").alias("guideline_id"), "riskType",
-                           "startage", "endage")
-    pairs = h.join(broadcast_if_small(sol), ["guideline_id", "riskType"], "inner").where(
-        ~age_excluded(F.col("startage"), F.col("endage"), F.col("age")))
-    items = pairs.groupBy("guideline_id", "riskType").agg(F.count(F.lit(1)).alias("items"))
+    offers = solutions.groupBy(F.col("examguideline_id").alias("guideline_id"), "riskType").agg(
+        F.collect_list(F.struct("startage", "endage")).alias("offers"))
+    open_to = F.filter("offers", lambda s: ~age_excluded(s["startage"], s["endage"], F.col("age")))
+    counts = (h.join(broadcast_if_small(offers), ["guideline_id", "riskType"], "left").groupBy("guideline_id", "riskType")
+              .agg(F.count(F.lit(1)).alias("members_matched"), F.sum(F.when(F.col("offers").isNotNull(), F.size(open_to)).otherwise(0)).alias("items")))
     valid = draft_rules.where(ruleset.validity_column(F.col("ruleExpression"))).select(
         "guideline_id", "riskType")
     status = guidelines.select(F.col("examguideline_id").alias("guideline_id"), "status")
     return (valid.join(status, "guideline_id", "left")
-            .join(members, ["guideline_id", "riskType"], "left")
-            .join(items, ["guideline_id", "riskType"], "left")
+            .join(counts, ["guideline_id", "riskType"], "left")
             .select("guideline_id", "status", "riskType",
                     F.coalesce("members_matched", F.lit(0)).cast("bigint").alias("members_matched"),
                     F.coalesce("items", F.lit(0)).cast("bigint").alias("items")))
