@@ -4,7 +4,7 @@ A *window* is ``length`` consecutive units (bytes or words) of one document. Eac
 its *trigger*: the least hash of the short grams inside it. Neighbouring windows mostly
 share their trigger, so a document becomes a few runs of windows, and equal windows, wherever they are,
 have equal triggers. Only runs whose trigger occurs more than once can hold a repeated window;
-only their text is gathered, by trigger, and compared.
+only their text is gathered, by trigger, and compared. How, is up to the operator: see ``Repeats.classes``.
 """
 
 from __future__ import annotations
@@ -95,6 +95,14 @@ def least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
+def numbered(keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the different keys, in their order."""
+    order = np.argsort(keys)
+    ranks = np.zeros(len(keys), np.int64)
+    ranks[order[1:]] = np.cumsum(keys[order[1:]] != keys[order[:-1]])
+    return ranks
+
+
 def window_starts(rows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The first unit of every window that lies in one text, and the number of its text."""
     counts = np.maximum(np.diff(rows) - length + 1, 0)
@@ -125,12 +133,15 @@ def flat(batch: pa.RecordBatch, name: str) -> pa.Array:
 class Repeats:
     """How to read texts, and which repeated windows count.
 
+    ``classes`` takes different phrases end to end (their bytes and units), the first unit of each window, how often the
+    corpus holds that window's phrase, and ``length``. It gives equal windows one number, and may give -1 to one that occurs once.
     ``spare_first``: of equal windows, the one that starts first stays (by document, then place); else none does.
     ``trigger``: units of a gram. ``most_runs``: a trigger with more runs is spread by whole windows.
     ``chunk``: bytes that a task compares at a time.
     """
 
     units: Callable[[np.ndarray, np.ndarray], Texts]
+    classes: Callable[[np.ndarray, Texts, np.ndarray, np.ndarray, int], np.ndarray]
     length: int
     trigger: int
     spare_first: bool
@@ -185,21 +196,17 @@ class Repeats:
                      pa.array([whole[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())],
                     names=["trigger", *DOCUMENT, "first", "phrase"])
 
-    def names(self, phrases: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A hash for each window of each phrase, the window's place in its phrase, and the phrase's number."""
-        _, _, data, offsets = next(parts(phrases, 1 << 62))
-        texts = self.units(data, offsets)
-        start, text = window_starts(texts.rows, self.length)
-        return grams(texts.hashes, self.length)[start].view(np.int64), start - texts.rows[text], text
-
     def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every window of the listed runs with common triggers as a row of its own."""
+        """Every window of the listed runs with common triggers as a row of its own, named by a hash."""
         for batch in self._listed(batches, common=True):
             if batch.num_rows:
-                name, place, text = self.names(batch["phrase"])
+                _, _, data, offsets = next(parts(batch["phrase"], 1 << 62))
+                texts = self.units(data, offsets)
+                start, text = window_starts(texts.rows, self.length)
+                name = grams(texts.hashes, self.length)[start].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(name), *(batch[c].take(pa.array(text)) for c in ("trigger", *DOCUMENT)),
-                     pa.array((batch["first"].to_numpy()[text] + place).astype(np.int32))],
+                     pa.array((batch["first"].to_numpy()[text] + start - texts.rows[text]).astype(np.int32))],
                     names=["name", "trigger", *DOCUMENT, "first"])
 
     def compared(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,26 +240,26 @@ class Repeats:
         if self.spare_first:
             order = np.lexsort((begin, version, owner, trigger))
             phrase, trigger, owner, version, begin = (x[order] for x in (phrase, trigger, owner, version, begin))
-        name, place, text = self.names(coded.dictionary)
+        _, _, data, offsets = next(parts(coded.dictionary, 1 << 62))
+        texts = self.units(data, offsets)
+        start, text = window_starts(texts.rows, self.length)
+        copies = np.bincount(phrase, minlength=len(coded.dictionary))[text]
+        number = self.classes(data, texts, start, copies, self.length)
+        repeated = (number >= 0) & (np.bincount(number + 1, copies)[number + 1] > 1)
+        # From the windows of the different phrases to those of the corpus.
         counts = np.bincount(text, minlength=len(coded.dictionary))
-        begins = np.cumsum(counts) - counts
         many = counts[phrase]
         row = np.repeat(np.arange(len(phrase)), many)
-        window = np.arange(len(row)) + (begins[phrase] - np.cumsum(many) + many)[row]
-        name, first = name[window], begin[row].astype(np.int64) + place[window]
-        # Rows come by trigger, and a stable sort keeps them so: windows equal in name and trigger become neighbours.
-        order = np.argsort(name, kind="stable")
-        same = (name[order][1:] == name[order][:-1]) & (trigger[row[order]][1:] == trigger[row[order]][:-1])
-        out = np.zeros(len(row), bool)
+        window = np.arange(len(row)) + ((np.cumsum(counts) - counts)[phrase] - np.cumsum(many) + many)[row]
+        first = begin[row].astype(np.int64) + (start - texts.rows[text])[window]
+        out = repeated[window]
         if self.spare_first:
-            heads = np.maximum.accumulate(np.where(np.append(True, ~same), np.arange(len(order)), 0))[1:][same]
-            later, head = order[1:][same], order[heads]
+            number = number[window]
+            heads = np.zeros(len(start) + 1, np.int64)
+            heads[number[::-1]] = np.arange(len(row))[::-1]  # the first one is written last
+            head = heads[number]
             # A row that repeats its document holds the first window too, which is no repeat of itself.
-            out[later] = ((first[later] != first[head]) | (owner[row[later]] != owner[row[head]])
-                          | (version[row[later]] != version[row[head]]))
-        else:
-            out[order[1:]] = same
-            out[order[:-1]] |= same
+            out &= (first != first[head]) | (owner[row] != owner[row[head]]) | (version[row] != version[row[head]])
         out = np.flatnonzero(out)
         new = np.flatnonzero(np.append(True, (np.diff(out) != 1) | (np.diff(row[out]) != 0))) if len(out) else out
         last = np.append(new[1:], len(out))[:len(new)] - 1

@@ -9,20 +9,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careplan.llm.repeats import Repeats, as_words, covered
+from careplan.llm.repeats import Repeats, Texts, as_words, covered, numbered
 
 CLEANED = "doc_id long, n_words long, n_removed long, kept string"
 
 
+def deep_nodes(data: np.ndarray, texts: Texts, starts: np.ndarray, copies: np.ndarray, depth: int) -> np.ndarray:
+    """The inner node, ``depth`` words down the suffix tree, that each suffix runs through; -1 for those that part before.
+
+    The tree grows from its root: suffixes in a node are split by the words that come next, as many at a time as fit in
+    one key. A suffix left alone in its node is a leaf, and is read no further.
+    """
+    nodes = np.full(len(starts), -1)
+    words = numbered(texts.hashes)
+    bits = int(words.max(initial=0)).bit_length() or 1
+    inner, node, read = np.arange(len(starts)), np.zeros(len(starts), np.int64), 0
+    while read < depth and len(inner):
+        free = 63 - int(node.max()).bit_length()
+        past = min(depth, read + max(1, free // bits))
+        for i in range(read, past):
+            node = node << bits | words[starts[inner] + i]
+        node, read = numbered(node), past
+        branches = np.bincount(node, copies[inner])[node] > 1
+        inner, node = inner[branches], node[branches]
+    nodes[inner] = node
+    return nodes
+
+
 def remove_later_passages(docs: DataFrame, words: int = 20, prefix: int = 6, most_suffixes: int = 20_000) -> DataFrame:
     """Remove every word covered by ``words`` consecutive words that also start earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or before in the same one. All are judged on the
     input. Words are split at ASCII white space and compared as they are.
 
-    Passages are gathered by their trigger, ``prefix`` words inside them (see ``repeats``), which gives groups that
-    fit in memory; where more than ``most_suffixes`` runs share one, they are gathered by all ``words``. Passages
-    with equal hashes are the repeats, and all but the first go.
+    The suffixes that start at each word are dealt into groups that fit in memory, by ``prefix`` words that each
+    holds within its first ``words`` (see ``repeats``), or by all of these where more than ``most_suffixes`` runs share the former.
+    Each group grows its part of the suffix tree. Its inner nodes at a depth of ``words`` are the passages that
+    occur again, and all but the first suffix below each go.
 
     A null or empty text has no words. Rows that repeat a ``doc_id`` and its text are one document, and all get its
     result. Different texts under one ``doc_id`` are documents of their own that follow each other;
@@ -32,7 +55,7 @@ def remove_later_passages(docs: DataFrame, words: int = 20, prefix: int = 6, mos
     Returns ``doc_id, n_words, n_removed, kept``; ``kept`` has the words that stay, joined by one space.
     """
     texts = docs.select(docs["doc_id"].alias("doc_id"), F.coalesce(docs["text"], F.lit("")).cast("binary").alias("text"))
-    found = Repeats(as_words, words, prefix, spare_first=True, most_runs=most_suffixes).spans(texts)
+    found = Repeats(as_words, deep_nodes, words, prefix, spare_first=True, most_runs=most_suffixes).spans(texts)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

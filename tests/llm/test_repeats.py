@@ -5,9 +5,9 @@ from collections import Counter
 
 import pytest
 
-from careplan.llm.repeats import Repeats, as_bytes, as_words, grams
-from careplan.llm.repetitive_text import remove_repeated_strings
-from careplan.llm.substring_dedup import remove_later_passages
+from careplan.llm.repeats import Repeats, as_bytes, as_words, grams, window_starts
+from careplan.llm.repetitive_text import dictionary_order, remove_repeated_strings
+from careplan.llm.substring_dedup import deep_nodes, remove_later_passages
 from corpus import documents, prose
 
 
@@ -96,9 +96,9 @@ def test_texts_without_an_id_come_last(spark, most):
 def test_small_chunks_never_part_a_group(spark):
     texts = made_up_texts()
     docs = documents(spark, texts).selectExpr("doc_id", "cast(coalesce(text, '') as binary) text")
-    for units, length, gram in ((as_words, 20, 6), (as_bytes, 200, 16)):
+    for units, classes, length, gram in ((as_words, deep_nodes, 20, 6), (as_bytes, dictionary_order, 200, 16)):
         def ranges(chunk):
-            found = Repeats(units, length, gram, spare_first=True, chunk=chunk).spans(docs).collect()
+            found = Repeats(units, classes, length, gram, spare_first=True, chunk=chunk).spans(docs).collect()
             return {r["doc_id"]: {u for s in r["spans"] for u in range(s["first"], s["past"])} for r in found}
         assert ranges(500) == ranges(1 << 22)
 
@@ -115,6 +115,43 @@ def test_empty_table(spark):
     assert remove_repeated_strings(documents(spark, [])).count() == 0
 
 
+def phrases_end_to_end(phrases):
+    import numpy as np
+    return np.frombuffer(b"".join(phrases), np.uint8), np.cumsum([0, *map(len, phrases)])
+
+
+@pytest.mark.parametrize("length", [1, 5, 8, 9, 40])
+def test_suffixes_of_the_dictionary_are_in_alphabetical_order(length):
+    rng = random.Random(length)
+    phrases = [bytes(rng.choices(b"ab\xff\0", k=rng.randrange(90))) for _ in range(60)] + [b"a" * 100, b""]
+    data, offsets = phrases_end_to_end(phrases)
+    texts = as_bytes(data, offsets)
+    starts, _ = window_starts(texts.rows, length)
+    strings = [data[s:s + length].tobytes() for s in starts]
+    ranks = dictionary_order(data, texts, starts, None, length)
+    assert [s for _, s in sorted(zip(ranks.tolist(), strings))] == sorted(strings)
+    assert len(set(ranks.tolist())) == len(set(strings)) == len(set(zip(ranks.tolist(), strings)))
+
+
+@pytest.mark.parametrize("depth", [1, 3, 20])
+def test_inner_nodes_are_the_repeated_strings(depth):
+    import numpy as np
+    rng = random.Random(depth)
+    phrases = [b" ".join(rng.choices([b"a", b"b", b"cc"], k=rng.randrange(60))) for _ in range(40)] + [b"d " * 50, b"only once"]
+    data, offsets = phrases_end_to_end(phrases)
+    texts = as_words(data, offsets)
+    starts, phrase = window_starts(texts.rows, depth)
+    often = np.array([rng.choice([1, 1, 2]) for _ in phrases])[phrase]
+    strings = [tuple(texts.hashes[s:s + depth].tolist()) for s in starts]
+    counts = Counter()
+    for string, n in zip(strings, often.tolist()):
+        counts[string] += n
+    nodes = deep_nodes(data, texts, starts, often, depth).tolist()
+    assert [n >= 0 for n in nodes] == [counts[s] > 1 for s in strings]
+    repeated = {(n, s) for n, s in zip(nodes, strings) if n >= 0}
+    assert len(repeated) == len({n for n, _ in repeated}) == len({s for _, s in repeated})
+
+
 def test_gram_hashes_depend_on_content_alone():
     import numpy as np
     for length in (1, 2, 6, 15, 20, 200):
