@@ -340,7 +340,7 @@ def invalid_report(rules: DataFrame, ruleset: RuleSet) -> DataFrame:
     counts = (rules.where(F.col("ruleExpression").isin(list(ruleset.invalid)) if ruleset.invalid
                           else F.lit(False))
               .groupBy("ruleExpression").agg(F.count(F.lit(1)).alias("rules")))
-    return (bad.join(F.broadcast(counts), "ruleExpression", "inner")
+    return (bad.join(counts, "ruleExpression", "inner")
             .select("ruleExpression", "reason", "message", F.col("rules").cast("bigint")))
 
 
