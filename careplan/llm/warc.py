@@ -13,6 +13,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,6 +125,15 @@ class Stream:
         yield headers, lambda: block
 
 
+def opened(path: str) -> tuple[fs.FileSystem, str]:
+    """The store that holds ``path``, and the path within it. ``s3a`` and ``s3n``, Hadoop's names for S3, are read as ``s3``."""
+    scheme, colon, rest = path.partition("://")
+    try:
+        return fs.FileSystem.from_uri(f"s3://{rest}" if colon and scheme in ("s3a", "s3n") else path)
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"pyarrow can't open {path!r}, so no archives can be kept there: name a folder in another store") from error
+
+
 @dataclass
 class WarcFile(InputPartition):
     path: str
@@ -144,7 +154,7 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[InputPartition]:
-        store, path = fs.FileSystem.from_uri(self.path)
+        store, path = opened(self.path)
         found = store.get_file_info(fs.FileSelector(path, allow_not_found=True))
         return [WarcFile(f.path) for f in sorted(found, key=lambda f: f.path)
                 if f.is_file and f.base_name.endswith((".warc", ".warc.gz")) and f.base_name[0] not in "._"]
@@ -152,7 +162,7 @@ class WarcReader(DataSourceReader):
     def read(self, partition: WarcFile | None) -> Iterator[tuple]:
         if partition is None:  # a folder without archives
             return
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = opened(self.path)
         with store.open_input_stream(partition.path, compression=None) as source:
             for headers, block in Stream(source).records():
                 row = {field: headers.get(name.lower()) for field, name in HEADERS.items()}
@@ -181,7 +191,7 @@ class WarcWriter(DataSourceWriter):
         self.path, self.level = path, level
 
     def write(self, iterator: Iterator) -> Written:
-        store, folder = fs.FileSystem.from_uri(self.path)
+        store, folder = opened(self.path)
         name, target = f"{folder}/.{uuid.uuid4().hex}.warc.gz", None
         for row in iterator:
             if target is None:
@@ -194,7 +204,7 @@ class WarcWriter(DataSourceWriter):
         return Written(name)
 
     def commit(self, messages: list[Written | None]) -> None:
-        store, folder = fs.FileSystem.from_uri(self.path)
+        store, folder = opened(self.path)
         for i, message in enumerate(m for m in messages if m and m.path):
             store.move(message.path, f"{folder}/part-{i:05d}-{message.path.rpartition('/.')[2]}")
 

@@ -35,6 +35,16 @@ def test_stages_pass_on_what_they_keep(spark, tmp_path):
             assert np.frombuffer(r["ids"], "<u4").tolist() == whole.encode((texts + bad)[r["doc_id"]], add_special_tokens=False).ids + [2]
 
 
+def test_one_document_of_each_text_stays_whatever_its_id(spark):
+    rows = [(None, "no id", "a"), (None, "no  id", "b"), (None, "no id", "a"), (1, "shared", "a"), (1, "other", "a"), (2, "other", "b"),
+            (0, "sha red", "a"), (3, None, "a"), (4, " ", None), (4, " ", None), (5, "own", "a"), (None, "own", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest string")
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {(None, "no  id", "b"), (0, "sha red", "a"), (1, "other", "a"), (4, " ", None), (5, "own", "a")}
+    assert kept.count() == 5
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))

@@ -3,10 +3,12 @@ import hashlib
 from datetime import datetime, timezone
 from pathlib import Path
 
+import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import EqualTo
 
-from careplan.llm.warc import WarcReader, archive_pages, page_records, read_archives
+from careplan.llm.warc import WarcReader, archive_pages, opened, page_records, read_archives
 
 PAGES = [(1, "http://a/", "x" * 99), (2, "http://b/", "x" * 99), (3, None, "é" * 50), (9, "http://c/\r\nx", "é" * 50), (5, "u", "é" * 50),
          (6, "u", None), (7, "u", ""), (8, "u", "<p>\r\n\r\n</p>" * 40_000), (None, "u", "é" * 50)]
@@ -65,3 +67,14 @@ def test_dates_are_utc_in_any_session(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     made = datetime.strptime(date, "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=timezone.utc)
     assert abs((datetime.now(timezone.utc) - made).total_seconds()) < 600
+
+
+def test_stores_are_found_by_the_names_that_spark_uses(monkeypatch, tmp_path):
+    assert opened(str(tmp_path))[1] == opened(f"file://{tmp_path}")[1] == str(tmp_path)
+    with pytest.raises(ValueError, match="dbfs:/archives"):
+        opened("dbfs:/archives")
+
+    class Asked:
+        from_uri = staticmethod(lambda uri: uri)
+    monkeypatch.setattr(fs, "FileSystem", Asked)
+    assert opened("s3a://bucket/folder") == "s3://bucket/folder"
