@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careplan.llm.exact_dedup import find_copies
+from careplan.llm.exact_dedup import SPACES, find_copies, sha256
 from careplan.llm.mixing import mix_sources
 from careplan.llm.packing import pack_documents
 from careplan.llm.quality import score_quality
@@ -25,17 +25,32 @@ def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier, learnt from the folder's labels, doesn't reject."""
+    """Documents that the quality classifier, learnt from the folder's labels, doesn't reject.
+
+    Rows that share a ``doc_id``, or have none, all stay if one of them is good.
+    """
     return only(docs, score_quality(docs, table(spark, folder, "labels")).where("predicted = 1"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text; rows that repeat a document as it is go too."""
-    return only(docs, find_copies(docs).where("kept")).dropDuplicates(["doc_id", "text"])
+    """One document of each text, white space aside: the longest, then the one with the smallest ``doc_id``.
+
+    Rows are told apart by ``doc_id`` and text together, so that each text stays once also where rows
+    have no ``doc_id`` or share one.
+    """
+    kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest")).distinct()
+    text = F.coalesce(docs["text"], F.lit(""))
+    rows = docs.select(docs["doc_id"].alias("id"), sha256(F.regexp_replace(text, SPACES, "")).alias("digest"),
+                       F.struct(F.length(text), F.struct("*").alias("whole")).alias("row"))
+    copies = rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest")), "left_semi")
+    return copies.groupBy("id", "digest").agg(F.max("row").alias("row")).select("row.whole.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each class of near copies, the document with the smallest ``doc_id``."""
+    """Of each class of near copies, the document with the smallest ``doc_id``.
+
+    Rows without a ``doc_id`` stay; those that share one are one document.
+    """
     return only(docs, ShingleJoin().classes(docs).where("component_id <=> doc_id"))
 
 
@@ -44,6 +59,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
     The one document per source in which the budget ends is taken once more if at least half of it is in the
     budget. Documents without words add nothing to a mix and leave.
+    Rows that share a ``doc_id``, or have none, are taken as often as the one taken most.
     """
     times = (mix_sources(docs).select(F.col("doc_id").alias("mixed_id"), F.round(F.col("taken") / F.nullif("size", F.lit(0))).cast("int").alias("times"))
              .where("times > 0").groupBy("mixed_id").agg(F.max("times").alias("times")))
