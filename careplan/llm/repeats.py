@@ -21,6 +21,7 @@ from careplan.llm.staging import staged
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 LAST = (1 << 63) - 1
+SALTS = 256
 DOCUMENT = ["owner", "version"]  # the document's number and a hash of its text, which tells texts under one number apart
 RUNS = "trigger long, owner long, version long, first int, last int, places int"
 PHRASES = "trigger long, owner long, version long, first int, phrase binary"
@@ -269,10 +270,12 @@ class Repeats:
 
     def spread(self, windows: DataFrame) -> DataFrame:
         """Repeated spans of windows of very common triggers, by built-in aggregation that combines before it shuffles."""
+        # Equal windows are dealt to as many tasks as there are salts among them, each with a copy of what the group is.
+        windows = windows.withColumn("salt", F.pmod(F.xxhash64(*DOCUMENT, "first"), F.lit(SALTS)))
         groups = (windows.groupBy("name", "trigger")
-                  .agg(F.min(F.struct(*DOCUMENT, "first")).alias("start"), F.count(F.lit(1)).alias("n"))
-                  .where("n > 1"))
-        found = windows.join(groups, ["name", "trigger"])
+                  .agg(F.min(F.struct(*DOCUMENT, "first")).alias("start"), F.count(F.lit(1)).alias("n"), F.collect_set("salt").alias("salts"))
+                  .where("n > 1").select("name", "trigger", "start", F.explode("salts").alias("salt")))
+        found = windows.join(groups, ["name", "trigger", "salt"])
         if self.spare_first:
             found = found.where(F.struct(*DOCUMENT, "first") != F.col("start"))
         return found.select(*DOCUMENT, "first", (F.col("first") + self.length).alias("past"))
