@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careplan.llm.components import smallest_reachable
+from careplan.llm.hot_keys import look_up
 from careplan.llm.repeats import as_words, flat, grams, mixed, parts, window_starts
 from careplan.llm.staging import staged
 
-TOKENS = "token long, doc_id long, n int"
+LISTS = "doc_id long, n int, digest string, tokens array<long>"
 SETS = "grp long, part int, member boolean, doc_id long, tokens binary"
 
 
@@ -88,12 +90,6 @@ class ShingleJoin:
         part = (self.share + self.percent - 100) * self.percent
         return F.floor(F.col(n) * part / 10_000).cast("int")
 
-    def sizes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, past, data, offsets in parts(flat(batch, "text"), 2 << 20):
-                _, bounds = sets_of(data, offsets, self.words)
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, past - row), pa.array(np.diff(bounds))], names=["doc_id", "n_shingles"])
-
     def often(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Tokens that several of the texts at hand have, with the number of those."""
         for batch in batches:
@@ -113,19 +109,20 @@ class ShingleJoin:
         return np.sort(np.array([r["token"] for r in found.where(F.col("docs") > least).select("token").collect()], np.int64))
 
     def indexed(self, batches: Iterator[pa.RecordBatch], last: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """The first tokens of each text's set, in an order that is the same for all texts."""
+        """The size and digest of each text's set, and its first tokens in an order that is the same for all texts."""
         for batch in batches:
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for row, past, data, offsets in parts(flat(batch, "text"), 2 << 20):
                 tokens, bounds = sets_of(data, offsets, self.words)
                 n = np.diff(bounds)
+                digests = [blake2b(tokens[a:b].tobytes(), digest_size=16).hexdigest() if a < b else None for a, b in zip(bounds[:-1], bounds[1:])]
                 if len(last):
                     tokens = tokens[np.lexsort((tokens, np.isin(tokens, last), np.repeat(np.arange(len(n)), n)))]
                 taken = np.minimum(n, n * self.share // 100 + 1)
-                text = np.repeat(np.arange(len(n)), taken)
-                at = np.arange(len(text)) + (bounds[:-1] - np.cumsum(taken) + taken)[text]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(tokens[at]), pa.array(ids[row:past][text]), pa.array(n[text].astype(np.int32))], names=["token", "doc_id", "n"])
+                ends = np.cumsum(taken)
+                at = np.arange(taken.sum()) + np.repeat(bounds[:-1] - ends + taken, taken)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(tokens[at]))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, past - row), pa.array(n.astype(np.int32)), pa.array(digests, pa.string()), lists],
+                                                 names=["doc_id", "n", "digest", "tokens"])
 
     def shared(self, tokens: DataFrame) -> DataFrame:
         """``doc_id, n, tokens``: documents that share enough tokens with others to link with any, rarest tokens first."""
@@ -133,24 +130,51 @@ class ShingleJoin:
         return staged(tokens.join(common, "token").groupBy("doc_id", "n").agg(F.array_sort(F.collect_list(F.struct("docs", "token"))).alias("tokens"))
                       .where(F.size("tokens") > self.spare()).withColumn("tokens", F.col("tokens.token")), "token-lists")
 
-    def openings(self, lists: DataFrame) -> DataFrame:
-        """``doc_id, grp, part, member``: the groups of documents in which each document is, or must look for links.
+    def groups(self, lists: DataFrame) -> DataFrame:
+        """``doc_id, tokens, own``: the tokens that can open a group for each document, and the group that it is in.
 
         Each document leaves out as many of its commonest tokens as it can spare. What two alike documents share
         beyond those includes their rarest shared token, so passages that many documents hold open nothing.
-        Documents with the same least remaining token make a group; large groups have several parts. The
-        matrix of tokens and groups tells which groups hold a token of a document. Of two groups, or parts,
-        the documents of the later one look into the earlier.
+        Documents with the same least remaining token make a group.
         """
         lists = lists.withColumn("tokens", F.slice("tokens", F.lit(1), F.size("tokens") - self.spare()))
-        lists = lists.select("doc_id", "tokens", F.array_min("tokens").alias("own"))
-        cells = lists.select(F.explode("tokens").alias("token"), F.col("own").alias("grp")).distinct()
-        found = (lists.select("doc_id", "own", F.explode("tokens").alias("token")).join(cells, "token").where("grp <= own")
-                 .select("doc_id", "own", "grp").distinct())
-        parts_of = lists.groupBy(F.col("own").alias("grp")).agg(F.ceil(F.count(F.lit(1)) / self.most_members).cast("int").alias("parts"))
-        mine = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-        return (found.join(parts_of, "grp").withColumn("mine", F.when(F.col("own") == F.col("grp"), mine))
-                .select("doc_id", "grp", "mine", F.explode(F.sequence(F.lit(0), F.coalesce("mine", F.col("parts") - 1))).alias("part"))
+        return staged(lists.select("doc_id", "tokens", F.array_min("tokens").alias("own")), "groups")
+
+    def part(self, parts: str) -> F.Column:
+        return F.pmod(F.xxhash64("doc_id"), F.greatest(parts, F.lit(1))).cast("int")
+
+    def first_openings(self, groups: DataFrame) -> DataFrame:
+        """``doc_id, grp, part, member`` for groups of several parts: each part's members, and one of them for all earlier parts."""
+        large = groups.groupBy(F.col("own").alias("grp")).agg(F.ceil(F.count(F.lit(1)) / self.most_members).cast("int").alias("parts")).where("parts > 1")
+        members = groups.join(large, F.col("own") == F.col("grp")).select("doc_id", "grp", self.part("parts").alias("part"))
+        leads = (members.groupBy("grp", "part").agg(F.min("doc_id").alias("doc_id")).where("part > 0")
+                 .select("doc_id", "grp", F.explode(F.sequence(F.lit(0), F.col("part") - 1)).alias("part")))
+        return members.withColumn("member", F.lit(True)).unionByName(leads.withColumn("member", F.lit(False)))
+
+    def openings(self, groups: DataFrame, joined: DataFrame) -> DataFrame:
+        """``doc_id, grp, part, member``: the groups of documents in which each document is, or must look for links.
+
+        The matrix of tokens and groups tells which groups hold a token of a document. Of two groups, or parts,
+        the documents of the later one look into the earlier. ``joined`` (``node, component``) tells what links have
+        joined already: the largest such class of a group has parts of its own, and documents of that class
+        don't look into these, as no link there could join anything new.
+        """
+        groups = groups.join(joined, F.col("doc_id") == F.col("node"), "left").drop("node")
+        largest = (groups.where("component is not null").groupBy(F.col("own").alias("grp"), "component").agg(F.count(F.lit(1)).alias("docs"))
+                   .groupBy("grp").agg(F.max(F.struct("docs", "component")).alias("largest")))
+        parts_of = (groups.groupBy(F.col("own").alias("grp")).agg(F.count(F.lit(1)).alias("docs")).join(largest, "grp", "left")
+                    .withColumn("alike", F.coalesce("largest.docs", F.lit(0)))
+                    .select("grp", F.col("largest.component").alias("main"), F.ceil(F.col("alike") / self.most_members).cast("int").alias("main_parts"),
+                            F.ceil((F.col("docs") - F.col("alike")) / self.most_members).cast("int").alias("other_parts")))
+        tokens = groups.select("doc_id", "own", "component", F.explode("tokens").alias("token"))
+        cells = tokens.select("token", F.col("own").alias("grp")).distinct()
+        found = tokens.join(cells, "token").where("grp <= own").select("doc_id", "own", "component", "grp").distinct().join(parts_of, "grp")
+        inside, known = F.col("own") == F.col("grp"), F.coalesce(F.col("component") == F.col("main"), F.lit(False))
+        mine = F.when(known, self.part("main_parts")).otherwise(F.col("main_parts") + self.part("other_parts"))
+        first = F.when(~known, 0).when(inside, mine).otherwise(F.col("main_parts"))
+        last = F.when(inside, mine).otherwise(F.col("main_parts") + F.col("other_parts") - 1)
+        return (found.select("doc_id", "grp", F.when(inside, mine).alias("mine"), first.alias("first"), last.alias("last")).where("first <= last")
+                .select("doc_id", "grp", "mine", F.explode(F.sequence("first", "last")).alias("part"))
                 .select("doc_id", "grp", "part", F.coalesce(F.col("mine") == F.col("part"), F.lit(False)).alias("member")))
 
     def opened(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,6 +229,13 @@ class ShingleJoin:
             root[np.isin(root, root[alike])] = root[i]
         return group, root, found
 
+    def linked(self, texts: DataFrame, openings: DataFrame) -> DataFrame:
+        """Links ``a, b`` that join what is alike in the opened groups."""
+        openings = openings.groupBy("doc_id").agg(F.collect_list(F.struct("grp", "part", "member")).alias("openings"))
+        return (texts.join(openings, "doc_id").mapInArrow(self.opened, SETS)
+                .repartition("grp", "part").sortWithinPartitions("grp", "part", F.desc("member"), "doc_id")
+                .mapInArrow(self.links, "a long, b long"))
+
     def classes(self, docs: DataFrame) -> DataFrame:
         """The size of each document's shingle set and the smallest ``doc_id`` that links lead to.
 
@@ -213,18 +244,31 @@ class ShingleJoin:
         ``doc_id`` are one document and get one result each. A null ``doc_id`` links with nothing. An empty
         table gives an empty result; columns other than ``doc_id`` and ``text`` are ignored.
 
+        Of documents with equal sets only the first is compared with others. Groups too large for one task are first
+        linked within parts and between one member of each, then wherever that left documents apart.
+
         Returns ``doc_id, n_shingles, component_id``.
         """
         texts = docs.select(docs["doc_id"].alias("doc_id"), F.coalesce(docs["text"], F.lit("")).cast("binary").alias("text"))
         known = texts.where("doc_id is not null")
-        lists = self.shared(known.mapInArrow(partial(self.indexed, last=self.very_common(known)), TOKENS))
+        listed = staged(texts.mapInArrow(partial(self.indexed, last=self.very_common(known)), LISTS), "indexed-tokens")
+        sized = listed.select("doc_id", "n", F.when(F.col("doc_id").isNotNull(), F.col("digest")).alias("digest"))
+        sets = staged(listed.where("doc_id is not null and digest is not null").groupBy("digest", "n")
+                      .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("tokens").alias("tokens")), "distinct-sets")
+        copied = sets.where("copies > 1").select("digest", "copies", F.col("doc_id").alias("first"))
+
+        lists = self.shared(sets.select(F.explode("tokens").alias("token"), "doc_id", "n"))
         # Without the documents just left out, some tokens are no longer shared.
-        lists = self.shared(lists.select(F.explode("tokens").alias("token"), "doc_id", "n"))
-        openings = (self.openings(lists).groupBy("doc_id")
-                    .agg(F.collect_list(F.struct("grp", "part", "member")).alias("openings")))
-        sets = known.join(openings, "doc_id").mapInArrow(self.opened, SETS)
-        links = (sets.repartition("grp", "part").sortWithinPartitions("grp", "part", F.desc("member"), "doc_id")
-                 .mapInArrow(self.links, "a long, b long"))
-        found = smallest_reachable(links)
-        return (texts.mapInArrow(self.sizes, "doc_id long, n_shingles long").join(found, F.col("doc_id") == F.col("node"), "left")
-                .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+        groups = self.groups(self.shared(lists.select(F.explode("tokens").alias("token"), "doc_id", "n")))
+        links = staged(self.linked(known, staged(self.first_openings(groups), "first-openings")), "first-links")
+        links = links.unionByName(self.linked(known, self.openings(groups, smallest_reachable(links))))
+
+        # A document whose rows have different texts joins the classes of all of them.
+        several = sized.groupBy("doc_id").agg(F.min("digest").alias("least"), F.max("digest").alias("most")).where("least <> most")
+        texts_of = sized.join(several, "doc_id", "left_semi").join(copied, "digest")
+        links = links.unionByName(texts_of.selectExpr("doc_id a", "first b"))
+        found = staged(smallest_reachable(links), "classes")
+        copied = staged(copied.join(found, F.col("first") == F.col("node"), "left")
+                        .select("digest", "copies", F.coalesce("component", "first").alias("of_copies")), "classes-of-copies")
+        return (look_up(sized, copied, "digest", F.col("doc_id")).join(found, F.col("doc_id") == F.col("node"), "left")
+                .select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("of_copies", "component", "doc_id").alias("component_id")))

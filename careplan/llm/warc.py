@@ -21,6 +21,8 @@ from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWrit
                                     InputPartition, WriterCommitMessage)
 from pyspark.sql.types import StructType
 
+from careplan.llm.hot_keys import look_up
+from careplan.llm.staging import staged
 from careplan.session import fresh_dir
 
 SCHEMA = ("record_id string, record_type string, target_uri string, date string, payload_digest string, "
@@ -248,11 +250,11 @@ def page_records(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
     rows = pages.select(pages["page_id"].cast("string").alias("page"), pages["page_id"].alias("page_id"),
                         pages["url"].alias("target_uri"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256)).withColumn("content_length", F.octet_length("payload").cast("long"))
-    first = (rows.where(F.col("content_length") >= least_bytes).groupBy("digest")
-             .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    first = staged(rows.where(F.col("content_length") >= least_bytes).groupBy("digest")
+                   .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1"), "repeated-payloads")
     revisit = F.coalesce(F.col("first") != F.col("page_id"), F.col("first").isNotNull())
     uri = F.lit("<urn:page:")
-    return rows.join(first, "digest", "left").select(
+    return look_up(rows, first, "digest", F.struct("page_id", "target_uri")).select(
         F.concat(uri, "page", F.lit(">")).alias("record_id"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"), "target_uri",
         F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),

@@ -47,6 +47,29 @@ def test_no_link_is_missed(spark, common, most_members):
     assert {r["doc_id"]: tuple(r)[1:] for r in rows} == classes(texts)
 
 
+def test_large_clusters_of_equal_and_near_copies(spark):
+    """One cluster over many groups' parts, with members that link only with few others."""
+    rng, words = random.Random(8), prose(1, 200)
+    texts = [" ".join(words)] * 15
+    for i in range(80):
+        copy = list(words)
+        for _ in range(rng.randrange(1, 7)):
+            copy[rng.randrange(len(copy))] = f"n{i}"
+        texts.append(" ".join(copy))
+    rng.shuffle(texts)
+    rows = ShingleJoin(most_members=3).classes(documents(spark, texts)).collect()
+    assert {r["doc_id"]: tuple(r)[1:] for r in rows} == classes(texts)
+
+
+def test_missing_and_repeated_ids(spark):
+    a, b, c = (" ".join(prose(i, 50)) for i in range(3))
+    rows = [(None, a), (None, a), (3, a), (5, a), (5, b), (5, c), (8, b), (8, b), (9, c), (4, "x " * 200_000), (6, "x " * 300_000), (7, None)]
+    found = ShingleJoin().classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    joined = {i: 3 for i in (3, 5, 8, 9)} | {None: None, 4: 4, 6: 4, 7: 7}
+    assert len(found) == len(rows) and all(r["component_id"] == joined[r["doc_id"]] for r in found)
+    assert {r["n_shingles"] for r in found if r["doc_id"] in (4, 6)} == {1}
+
+
 def test_empty_table(spark):
     assert ShingleJoin().classes(documents(spark, [])).count() == 0
 
