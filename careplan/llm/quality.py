@@ -16,11 +16,16 @@ STATISTICS = ["n_chars", "n_words", "word_chars", "distinct_words", "distinct_li
               "upper", "digits", "symbols", "marks", "stops"]
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A hash of ``doc_id`` and text, to tell rows apart that have no ``doc_id`` or share one."""
+    return F.xxhash64(docs["doc_id"], F.coalesce(docs["text"], F.lit("")))
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the statistics of each whole text; a null text counts as empty."""
+    """``doc_id``, ``row_key`` and the statistics of each whole text; a null text counts as empty."""
     text = F.coalesce(docs["text"], F.lit(""))
-    rows = docs.select(docs["doc_id"].alias("doc_id"), text.alias("text")).select(
-        "doc_id", "text", F.length("text").alias("n"),
+    rows = docs.select(docs["doc_id"].alias("doc_id"), row_key(docs).alias("row_key"), text.alias("text")).select(
+        "doc_id", "row_key", "text", F.length("text").alias("n"),
         F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("words"),
         F.split("text", "\n").alias("lines"))
 
@@ -30,7 +35,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     n_words = F.greatest(F.size("words"), F.lit(1))
     return rows.select(
-        "doc_id", F.col("n").cast("double").alias("n_chars"), F.size("words").cast("double").alias("n_words"),
+        "doc_id", "row_key", F.col("n").cast("double").alias("n_chars"), F.size("words").cast("double").alias("n_words"),
         (F.col("n") / n_words).alias("word_chars"),
         (F.size(F.array_distinct("words")) / n_words).alias("distinct_words"),
         (F.size(F.array_distinct("lines")) / F.size("lines")).alias("distinct_lines"),
@@ -94,7 +99,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 40_00
     labels are ignored; null and empty texts get a score like any other; rows that repeat a
     ``doc_id`` are scored each for itself. An empty table gives an empty result.
 
-    Returns ``doc_id, held_out, score, predicted``.
+    Returns ``doc_id, held_out, score, predicted, row_key``.
     """
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
     statistics = staged(text_statistics(docs), "text-statistics")
@@ -104,5 +109,5 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 40_00
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     labelled = staged(statistics.join(drawn, "doc_id"), "labelled-statistics")
     score = score_column(*fit_rules(labelled))
-    return (statistics.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"))
-            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+    return (statistics.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"), "row_key")
+            .select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "row_key"))
