@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from careplan.llm.exact_dedup import SPACES, find_copies, sha256
 from careplan.llm.mixing import mix_sources
 from careplan.llm.packing import pack_documents
-from careplan.llm.quality import score_quality
+from careplan.llm.quality import row_key, score_quality
 from careplan.llm.queries import table, tokenizer
 from careplan.llm.shingle_join import ShingleJoin
 from careplan.llm.staging import staged
@@ -27,9 +27,11 @@ def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, learnt from the folder's labels, doesn't reject.
 
-    Rows that share a ``doc_id``, or have none, all stay if one of them is good.
+    Each row is judged by its own text, also where rows have no ``doc_id`` or share one.
     """
-    return only(docs, score_quality(docs, table(spark, folder, "labels")).where("predicted = 1"))
+    good = (score_quality(docs, table(spark, folder, "labels")).where("predicted = 1")
+            .select(F.col("doc_id").alias("good_id"), F.col("row_key").alias("good_key")).distinct())
+    return docs.join(good, docs["doc_id"].eqNullSafe(good["good_id"]) & (row_key(docs) == good["good_key"]), "left_semi")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -59,11 +61,12 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
     The one document per source in which the budget ends is taken once more if at least half of it is in the
     budget. Documents without words add nothing to a mix and leave.
-    Rows that share a ``doc_id``, or have none, are taken as often as the one taken most.
+    Rows are told apart by ``doc_id`` and text together; those that repeat both are taken as often as the one taken most.
     """
-    times = (mix_sources(docs).select(F.col("doc_id").alias("mixed_id"), F.round(F.col("taken") / F.nullif("size", F.lit(0))).cast("int").alias("times"))
-             .where("times > 0").groupBy("mixed_id").agg(F.max("times").alias("times")))
-    mixed = docs.join(times, docs["doc_id"].eqNullSafe(times["mixed_id"]))
+    texts = docs.select(row_key(docs).alias("doc_id"), docs["text"], docs["source"])
+    times = (mix_sources(texts).select(F.col("doc_id").alias("mixed"), F.round(F.col("taken") / F.nullif("size", F.lit(0))).cast("int").alias("times"))
+             .where("times > 0").groupBy("mixed").agg(F.max("times").alias("times")))
+    mixed = docs.join(times, row_key(docs) == times["mixed"])
     return mixed.select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(1), times["times"])).alias("time")).drop("time")
 
 
