@@ -45,6 +45,22 @@ def test_one_document_of_each_text_stays_whatever_its_id(spark):
     assert kept.count() == 5
 
 
+def test_each_row_is_judged_and_mixed_by_its_own_text(spark, tmp_path):
+    good = [" ".join(prose(i, 60)) + "." for i in range(80)]
+    bad = [" ".join(w.upper() + "!!" for w in prose(500 + i, 60)) for i in range(80)]
+    known = [(i, t) for i, t in enumerate(good[:60] + bad[:60])]
+    odd = [(None, good[60]), (None, bad[60]), (7, bad[61]), (200, good[62]), (200, bad[62])]
+    labels = [(i, int(i < 60)) for i in range(120)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([(*r, "a") for r in known + odd], "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path))
+    assert {r["text"] for r in kept.collect()} == {*good[:61], good[62]}
+
+    unnamed = spark.createDataFrame([(None, t, "a") for t in good], "doc_id long, text string, source string")
+    taken = [r["text"] for r in corpus_pipeline.mix_by_source(spark, unnamed, "").collect()]
+    assert len(taken) == 120 and set(taken) == set(good)
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
