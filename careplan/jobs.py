@@ -345,7 +345,7 @@ def count_generated(spark: SparkSession, base: str) -> DataFrame:
 
 def upsert_rules(spark: SparkSession, base: str, now=None, refresh: bool = False) -> DataFrame:
     """The rule table with changed members' fresh rules inserted or reset."""
-    return stages.upsert_rules(_t(spark, base, "user_rules"), expand_rules(spark, base, now), now, refresh)
+    return stages.upsert_rules(_t(spark, base, "user_rules"), _changed(spark, base), risk_rules(spark, base), now, refresh)
 
 
 def record_verdicts(spark: SparkSession, base: str) -> DataFrame:
