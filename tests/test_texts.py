@@ -7,7 +7,7 @@ import re
 import pytest
 
 from careplan import schemas
-from careplan.operators import evaluate
+from careplan.operators import evaluate, items
 from careplan.operators.texts import ITEM_TEXTS, Texts
 from careplan.plans import stages
 from rows import frame, member, ts
@@ -54,6 +54,21 @@ def test_rules_meet_their_members_without_texts(spark):
     assert "user_id" in shuffled(judged) and "description" not in shuffled(judged)
 
 
+def test_items_are_merged_cleaned_and_attached_without_texts(spark):
+    old = frame(spark, "checkup_items", [
+        {"checkupitem_id": i, "user_id": "a", "status": "ready", "features": f, "startage": s, "revision": 1} for i, f, s in [("1", "x", 50), ("2", None, None)]])
+    new = frame(spark, "checkup_items", [
+        {"checkupitem_id": i, "subgroup": g, "user_id": "a", "features": f} for i, g, f in [("2", "s", "y"), ("3", "t", "late"), ("3", "s", "first")]])
+    merged = items.upsert_items(old, new)
+    assert {(r["checkupitem_id"], r["features"], r["revision"]) for r in merged.collect()} == {("1", "x", 1), ("2", None, 2), ("3", "first", 2)}
+    cleaned = items.delete_ineligible(old, frame(spark, "users", [member("a", age=5)]))
+    assert [r["checkupitem_id"] for r in cleaned.collect()] == ["2"]
+    attached = items.attach_items(old, frame(spark, "stats", [{"checkuppackage_id": "a"}]))
+    assert {(r["checkuppackage_id"], r["features"]) for r in attached.collect()} == {("a", "x"), ("a", None)}
+    for df in (merged, cleaned, attached):
+        assert "features" not in shuffled(df)
+
+
 def test_too_many_texts_stay_in_their_rows(spark, monkeypatch):
     monkeypatch.setattr("careplan.operators.texts.fits_broadcast", lambda df: False)
     rows = frame(spark, "checkup_items", [{"checkupitem_id": "1", "features": "x"}])
