@@ -233,8 +233,10 @@ def risk_periods(spark: SparkSession, base: str) -> DataFrame:
     """Since when, and until when, each member matched each published risk rule."""
     _, rules, ruleset, users = _catalog_rules(spark, base)
     versions = _new_version(history.profile_versions(users, _t(spark, base, "profile_changes")), "profile_versions")
-    hits = recommend.member_rule_hits(versions, rules, ["user_id", "valid_from", "valid_to"], ruleset)
-    return history.matched_periods(hits)
+    # Periods are found by rule number: rules of one text share them.
+    hits = evaluate.hits(versions, ruleset, ["user_id", "valid_from", "valid_to"])
+    periods = recommend.with_rules(history.matched_periods(hits, (evaluate.EXPR_NO,)), rules, ruleset)
+    return periods.select("user_id", "guideline_id", "riskType", "started_on", "ended_on")
 
 
 def recommend_after_changes(spark: SparkSession, base: str, now=None, folder: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from careplan import schemas
 from careplan.operators.members import valid_changes
+from careplan.session import stored
 
 FIELDS = schemas.CHANGE_FIELDS
 
@@ -32,6 +33,7 @@ def profile_history(users: DataFrame, changes: DataFrame) -> DataFrame:
     """
     first = users.select("user_id", F.col("lastModifiedOn").alias("valid_from"), *FIELDS)
     versions = first.unionByName(sent_versions(users, changes)).withColumn("day", F.expr("unix_micros(valid_from) div 86400000000"))
+    versions = stored(versions, "sent-versions")
 
     by_day = Window.partitionBy("user_id").orderBy("day")
     before = by_day.rowsBetween(Window.unboundedPreceding, -1)
@@ -56,13 +58,13 @@ def profile_versions(users: DataFrame, changes: DataFrame) -> DataFrame:
             .select(*users.columns, "valid_from", "valid_to"))
 
 
-def matched_periods(hits: DataFrame) -> DataFrame:
+def matched_periods(hits: DataFrame, rule: tuple[str, ...] = ("guideline_id", "riskType")) -> DataFrame:
     """Join consecutive versions that match a rule into periods.
 
-    ``hits`` has a row ``user_id, guideline_id, riskType, valid_from, valid_to`` for each version and rule that
+    ``hits`` has a row ``user_id, valid_from, valid_to`` with the columns ``rule`` for each version and rule that
     match. A period without an end still lasts.
     """
-    rule = ["user_id", "guideline_id", "riskType"]
+    rule = ["user_id", *rule]
     in_time = Window.partitionBy(*rule).orderBy("valid_from")
     follows = F.coalesce(F.lag("valid_to").over(in_time) == F.col("valid_from"), F.lit(False))
     return (hits.withColumn("begins", (~follows).cast("long")).withColumn("period", F.sum("begins").over(in_time))
