@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from careplan import schemas
+from careplan.functions.columns import packed_id, unpacked_id
 from careplan.operators import evaluate, items
 from careplan.operators.texts import ITEM_TEXTS, Texts
 from careplan.plans import stages
@@ -69,6 +71,33 @@ def test_items_are_merged_cleaned_and_attached_without_texts(spark):
         assert "features" not in shuffled(df)
 
 
+@pytest.mark.parametrize("few", [True, False])
+def test_items_stay_in_place_unless_ids_repeat(spark, monkeypatch, few):
+    if not few:
+        monkeypatch.setattr(items, "fits_broadcast", lambda df: False)
+    old = frame(spark, "checkup_items", [
+        {"checkupitem_id": i, "user_id": u, "features": "old", "revision": r} for i, u, r in [("1", "a", 4), ("2", "b", None), (None, None, 7)]])
+    new = frame(spark, "checkup_items", [
+        {"checkupitem_id": i, "subgroup": g, "user_id": "a", "features": "new", "revision": 1}
+        for i, g in [("2", "s"), ("3", "s"), ("4", "s"), ("4", "t"), (None, "s")]])
+    merged = items.upsert_items(old, new)
+    assert sorted(map(str, merged.select("checkupitem_id", "features", "revision", "sysflag").toLocalIterator())) == sorted(
+        f"Row(checkupitem_id={i!r}, features={f!r}, revision={r}, sysflag={s!r})" for i, f, r, s in [
+            ("1", "old", 4, None), ("2", "old", 1, "pending"), (None, "old", 7, None), ("3", "new", 1, None), ("4", "new", 2, None),
+            (None, "new", 1, None)])
+    attached = items.attach_items(old, frame(spark, "stats", [{"checkuppackage_id": "a"}, {"checkuppackage_id": "c"}]))
+    assert {tuple(r) for r in attached.select("user_id", "checkuppackage_id", "sysflag").collect()} == {
+        ("a", "a", "done"), ("b", None, None), (None, None, None)}
+    assert ("checkupitem_id" in shuffled(attached)) is not few
+
+
+def test_ids_of_any_kind_come_back_from_their_bytes(spark):
+    texts = ["ab12", "AB12", "abc", "", "no digits", "é0", "0" * 32, None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", packed_id(F.col("t")).alias("p"))
+    got = rows.select("t", unpacked_id(F.col("p")).alias("u"), F.length("p").alias("n")).collect()
+    assert [r["u"] for r in got] == texts and [r["n"] for r in got if r["t"] == "0" * 32] == [17]
+
+
 def test_too_many_texts_stay_in_their_rows(spark, monkeypatch):
     monkeypatch.setattr("careplan.operators.texts.fits_broadcast", lambda df: False)
     rows = frame(spark, "checkup_items", [{"checkupitem_id": "1", "features": "x"}])
