@@ -132,3 +132,13 @@ def test_events_of_a_busy_account_are_dealt_to_several_tasks(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(tasks) > 1
+
+
+def test_joining_members_counts_no_changes_again(spark, capsys):
+    changes = frame(spark, "profile_changes", [change(i, "x", "2024-05-01", age=i) for i in range(3)])
+    owners = frame(spark, "users", [member("x", weight=50)]).select(F.col("user_id").alias("__owner"), F.col("weight").alias("kilos"))
+    joined = members.with_members(changes, owners, "inner")
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Aggregate" not in plan
+    assert [r["kilos"] for r in joined.collect()] == [50] * 3
