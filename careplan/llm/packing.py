@@ -19,8 +19,8 @@ from careplan.llm.staging import staged
 
 #: Signs that never begin a special token or a contraction.
 SIGNS = string.punctuation.replace("<", "").replace("'", "")
-#: A word of plain letters and the signs after it.
-PLAIN = re.compile(f"([A-Za-z]+)([{re.escape(SIGNS)}]*)")
+#: Latin letters, with and without accents, each of one code point.
+LETTERS = string.ascii_letters + "".join(c for c in map(chr, range(0xC0, 0x180)) if c.isalpha())
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -28,18 +28,26 @@ class WordEncoder:
     """Encodes texts through a memory of words, as little-endian 32-bit ids.
 
     The tokenizer drops white space and never merges across it, so a text's ids are those
-    of its space-separated parts. A part met before costs one look-up. If the tokenizer also
-    lowers letters and parts them from signs, the letters of plain words go straight to its model.
+    of its space-separated parts. A part met before costs one look-up. When the memory holds ``most_words``,
+    a new one is begun, and words still in use move there from the last one. If the tokenizer also changes
+    letters one by one and parts them from signs, plain words go straight to its model.
     """
 
     def __init__(self, tokenizer_json: str, most_words: int = 400_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenize = self.tokenizer.model.tokenize
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.mark, self.mark_id = next(
             (t.content, i) for i, t in sorted(self.tokenizer.get_added_tokens_decoder().items()) if t.special)
-        self.parts_signs = self._pieces(f"Ab{SIGNS}") == ["ab", SIGNS]
+        pieces = {c: self._pieces(c) for c in LETTERS}
+        self.letters = {ord(c): p[0] for c, p in pieces.items() if len(p) == 1}
+        letters = "".join(map(chr, self.letters))
+        self.parts_signs = bool(letters) and self._pieces(letters + SIGNS) == [letters.translate(self.letters), SIGNS]
+        #: A word of plain letters and the signs after it.
+        self.plain = re.compile(f"([{letters}]+)([{re.escape(SIGNS)}]*)") if self.parts_signs else None
 
     def _pieces(self, text: str) -> list[str]:
         """What the tokenizer hands to its model for a text."""
@@ -47,17 +55,30 @@ class WordEncoder:
             text = self.tokenizer.normalizer.normalize_str(text)
         return [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)] if self.tokenizer.pre_tokenizer else [text]
 
+    def _piece_ids(self, piece: str) -> bytes:
+        return array("I", [t.id for t in self.tokenize(piece)]).tobytes()
+
     def _learn(self, words: list[str]) -> None:
         """Encode new words: plain ones by their parts, the others in one go, with a special token between them."""
         if self.parts_signs:
-            others, tokenize = [], self.tokenizer.model.tokenize
+            others, known = [], self.known
             for word in words:
-                if plain := PLAIN.fullmatch(word):
-                    tokens = tokenize(plain[1].lower()) + (tokenize(plain[2]) if plain[2] else [])
-                    self.known[word] = array("I", [t.id for t in tokens]).tobytes()
+                if plain := self.plain.fullmatch(word):
+                    stem, signs = plain.groups()
+                    lower = stem.lower()
+                    ids = known.get(lower) or self.older.get(lower)
+                    if not ids:
+                        ids = known[lower] = self._piece_ids(stem.translate(self.letters))
+                    if signs:
+                        if signs not in known:
+                            known[signs] = self._piece_ids(signs)
+                        ids += known[signs]
+                    known[word] = ids
                 else:
                     others.append(word)
             words = others
+        if not words:
+            return
         plain = [w for w in words if "<" not in w]
         ids = np.array(self.tokenizer.encode_batch_fast([self.mark.join(plain)], add_special_tokens=False)[0].ids, "<u4")
         ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids))
@@ -71,11 +92,14 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        if new := list(set(words).difference(self.known)):
+        if new := set(words).difference(self.known):
             if len(self.known) + len(new) > self.most_words:
-                self.known.clear()
-                new = list(set(words))
-            self._learn(new)
+                self.older, self.known = self.known, {}
+                new = set(words)
+            if again := list(filter(self.older.__contains__, new)):
+                self.known.update(zip(again, map(self.older.__getitem__, again)))
+                new.difference_update(again)
+            self._learn(list(new))
         return b"".join(map(self.known.__getitem__, words))
 
 

@@ -2,7 +2,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from careplan.llm.packing import even_windows, fill_windows, pack_documents
+from careplan.llm.packing import LETTERS, WordEncoder, even_windows, fill_windows, pack_documents
 from careplan.llm.queries import tokenizer
 from corpus import documents, prose
 
@@ -47,3 +47,15 @@ def test_differencing_evens_windows_out():
 
 def test_no_documents(spark):
     assert pack_documents(documents(spark, []), tokenizer()).count() == 0
+
+
+def test_words_in_use_are_learnt_once_when_the_memory_is_renewed():
+    encoder, learnt = WordEncoder(tokenizer(), most_words=60), []
+    learn = encoder._learn
+    encoder._learn = lambda words: (learnt.extend(words), learn(words))
+    accents = [LETTERS[i:i + 5] + "." for i in range(0, len(LETTERS), 5)]
+    for i in range(40):
+        text = " ".join(["Été,", "été", "x1", *accents[i:i + 3], *(f"n{i}x{k}" for k in range(9))])
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
+    assert [learnt.count(w) for w in ("Été,", "été", "x1")] == [1, 1, 1]
